@@ -17,7 +17,7 @@ def max_key(target: DataFrame, sk_col: str) -> int:
     return int(v) if v is not None else 0
 
 
-def rank_codes(codes: DataFrame, code_col: str, rank_col: str, base: int = 0) -> DataFrame:
+def rank_codes(codes: DataFrame, code_col: str, rank_col: str, base: int = 0, unique: bool = False) -> DataFrame:
     """Number the distinct non-null codes ``base + 1, base + 2, …`` in ascending binary order.
 
     No single task sees all codes: codes are range-partitioned, written once
@@ -29,8 +29,10 @@ def rank_codes(codes: DataFrame, code_col: str, rank_col: str, base: int = 0) ->
     spark = codes.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = run_dir(spark, "ranked-codes")
-    (codes.select(code_col).where(F.col(code_col).isNotNull()).distinct()
-     .repartitionByRange(n, code_col)
+    distinct = codes.select(code_col).where(F.col(code_col).isNotNull())
+    if not unique:
+        distinct = distinct.distinct()
+    (distinct.repartitionByRange(n, code_col)
      .withColumn("_range", F.spark_partition_id())
      .write.parquet(path))
     ranged = spark.read.parquet(path)
@@ -54,8 +56,8 @@ def assign_surrogate_keys(target: DataFrame, source_codes: DataFrame, code_col:
 
 
 def key_members(members: DataFrame, code_col: str, sk_col: str) -> DataFrame:
-    """Number members of a dimension built from scratch: sk = rank of the code."""
-    keys = rank_codes(members, code_col, sk_col, 0)
+    """Number members of a dimension built from scratch (one row per code): sk = rank of the code."""
+    keys = rank_codes(members, code_col, sk_col, 0, unique=True)
     return members.join(keys, code_col, "inner")
 
 

@@ -1,8 +1,10 @@
 """One warehouse run: its input tables and the dimensions built from them.
 
-Dimensions are built once per run and written to the shared folder, so the
-facts join small, exactly sized tables: the planner broadcasts a dimension
-when its files fall under the broadcast threshold and shuffles otherwise.
+Each change log is parsed once per run into its live images (the latest live
+version of every row), written to the shared folder; every dimension is
+built from that small table. Facts therefore join dimensions whose inputs
+are exactly sized files: the planner broadcasts a dimension when it falls
+under the broadcast threshold and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from plantstar.operators.keys import code_lookup
 from plantstar.plans import dimensions as D
 from plantstar.plans.inputs import Tables
 from plantstar.session import materialize
+from plantstar.sources.cdc import live_images
 
 
 class Warehouse:
@@ -23,28 +26,35 @@ class Warehouse:
         self.tables = Tables(spark, folder)
         self.write_dims = write_dims
         self._dims: dict[str, DataFrame] = {}
+        self._live: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def live(self, log: str) -> DataFrame:
+        """Last live image per row of every table in a change log, parsed once per run and written."""
+        if log not in self._live:
+            df = live_images(self.tables[log])
+            self._live[log] = materialize(df, self.spark, "live-" + log) if self.write_dims else df
+        return self._live[log]
+
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
         t = self.tables
         return {
-            "employee": lambda: D.load_dim_employee(t["plant_changes"], t["employee_dim"]),
-            "shift": lambda: D.load_dim_shift(t["plant_changes"]),
-            "production_unit": lambda: D.load_dim_production_unit(t["plant_changes"]),
-            "scrap_reason": lambda: D.load_dim_scrap_reason(t["plant_changes"]),
-            "stop_reason": lambda: D.load_dim_stop_reason(t["plant_changes"]),
-            "cycle_step": lambda: D.load_dim_cycle_step(t["plant_changes"]),
-            "attribute": lambda: D.load_dim_attribute(t["plant_changes"]),
-            "raw_material": lambda: D.load_dim_raw_material(t["queue_changes"]),
-            "product": lambda: D.load_dim_product(t["queue_changes"], t["plant_changes"]),
+            "employee": lambda: D.load_dim_employee(self.live("plant_changes"), t["employee_dim"]),
+            "shift": lambda: D.load_dim_shift(self.live("plant_changes")),
+            "production_unit": lambda: D.load_dim_production_unit(self.live("plant_changes")),
+            "scrap_reason": lambda: D.load_dim_scrap_reason(self.live("plant_changes")),
+            "stop_reason": lambda: D.load_dim_stop_reason(self.live("plant_changes")),
+            "cycle_step": lambda: D.load_dim_cycle_step(self.live("plant_changes")),
+            "attribute": lambda: D.load_dim_attribute(self.live("plant_changes")),
+            "raw_material": lambda: D.load_dim_raw_material(self.live("queue_changes")),
+            "product": lambda: D.load_dim_product(self.live("queue_changes"), self.live("plant_changes")),
         }
 
     def dim(self, name: str) -> DataFrame:
         if name not in self._dims:
-            df = self._builders()[name]()
-            self._dims[name] = materialize(df, self.spark, "dim-" + name) if self.write_dims else df
+            self._dims[name] = self._builders()[name]()
         return self._dims[name]
 
     # Code → surrogate key lookups (lowest key when a code repeats).

@@ -18,12 +18,17 @@ from plantstar.functions.text import (classify_by_pattern, counts_against_oee, e
                                       fold_tag, prefix_label, trailing_digits)
 from plantstar.operators.keys import key_members
 from plantstar.operators.merge import upsert_scd1
-from plantstar.sources.cdc import VERSION_ORDER, latest_live_images, table_envelopes
+from plantstar.sources.cdc import VERSION_ORDER, live_images, typed_live
 
 
-def live_members(plant_changes: DataFrame, table: str) -> DataFrame:
-    """``id``, version columns and ``after`` of the last live image per id."""
-    return latest_live_images(table_envelopes(plant_changes, table))
+def live_members(changes: DataFrame, table: str) -> DataFrame:
+    """``id``, version columns and ``after`` of the last live image per id.
+
+    ``changes`` is a change log or its :func:`live_images` (what a warehouse
+    run computes once and shares between dimensions).
+    """
+    live = changes if "value" in changes.columns and "table" in changes.columns else live_images(changes)
+    return typed_live(live, table)
 
 
 def latest_per(df: DataFrame, keys: list[str] | str, values: list[str], order: list[str | Column] | None = None,
@@ -150,7 +155,7 @@ def load_dim_attribute(plant_changes: DataFrame) -> DataFrame:
 
 def queue_rows(queue_changes: DataFrame) -> DataFrame:
     """Last live image per queue id with its decoded order array (``orders`` NULL when unreadable)."""
-    live = latest_live_images(table_envelopes(queue_changes, "dw_integration_queue"))
+    live = live_members(queue_changes, "dw_integration_queue")
     rows = live.select("id", *VERSION_ORDER, F.col("after.data").alias("data"))
     return decoded_orders(rows)
 

@@ -89,3 +89,36 @@ def current_state(env: DataFrame, keys: tuple[str, ...] = ("source_table", "id")
     return (env.groupBy(*keys).agg(best)
             .where(~F.col("_v.op").eqNullSafe("d"))
             .select(*keys, "_v.op", "_v.commit_lsn", "_v.ts_ms"))
+
+
+def table_of_topic(topic: Column | str = "topic") -> Column:
+    """Source table of a change-log topic (``<prefix>.<db>.dbo.<table>``)."""
+    t = F.col(topic) if isinstance(topic, str) else topic
+    return F.when(t.contains(".dbo."), F.substring_index(t, ".", -1))
+
+
+def live_images(log: DataFrame) -> DataFrame:
+    """Last live envelope of every row of every table in a change log, in one pass.
+
+    Envelopes are parsed with only the row id; the winning envelope's raw text
+    is kept so each table parses just its live rows with its own schema
+    (:func:`typed_live`). Output: ``table, id, commit_lsn, event_serial_no,
+    kafka_offset, value``.
+    """
+    parsed, is_object = parse_json_object(value_text(), envelope_schema("id bigint"))
+    env = (unique_positions(log).where(F.col("msg_value").isNotNull())
+           .select(table_of_topic().alias("table"), "kafka_offset", value_text().alias("value"),
+                   parsed.alias("_e"), is_object.alias("_ok"))
+           .where(F.col("_ok") & F.col("_e.after").isNotNull() & F.col("table").isNotNull()))
+    version = F.struct(F.col("_e.source.commit_lsn").alias("commit_lsn"),
+                       F.col("_e.source.event_serial_no").alias("event_serial_no"), "kafka_offset")
+    best = F.max(F.struct(version.alias("_v"), "value")).alias("_b")
+    return (env.groupBy("table", F.col("_e.after.id").alias("id")).agg(best)
+            .select("table", "id", "_b._v.commit_lsn", "_b._v.event_serial_no", "_b._v.kafka_offset", "_b.value"))
+
+
+def typed_live(live: DataFrame, table: str, registry: dict[str, str] | None = None) -> DataFrame:
+    """Live rows of one table from :func:`live_images`, with ``after`` typed by the table's schema."""
+    parsed = F.from_json("value", envelope_schema(row_schema(table, registry)))
+    return (live.where(F.col("table") == table)
+            .select("id", *VERSION_ORDER, parsed["after"].alias("after")))
