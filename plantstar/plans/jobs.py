@@ -13,6 +13,7 @@ from plantstar.plans import cdc_jobs, documents, facts, feeds, merge_jobs, repor
 from plantstar.plans import dimensions as dims
 from plantstar.plans.context import Warehouse
 from plantstar.sources import catalog
+from plantstar.streaming import jobs as streaming
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -279,3 +280,40 @@ def assign_surrogate_keys(spark, folder):
 
 def dimension_key_audit(spark, folder):
     return merge_jobs.dimension_key_audit(_wh(spark, folder))
+
+
+# Streaming (each drains its log and returns the final result)
+def raw_message_tail(spark, folder):
+    return streaming.raw_message_tail(spark, folder)
+
+
+def replay_from_offsets(spark, folder):
+    return streaming.replay_from_offsets(spark, folder)
+
+
+def consumption_stream(spark, folder):
+    return streaming.consumption_stream(spark, folder)
+
+
+def fact_stops_stream(spark, folder):
+    return streaming.fact_stops_stream(spark, folder)
+
+
+def fact_scrap_stream(spark, folder):
+    return streaming.fact_scrap_stream(spark, folder)
+
+
+def stream_lost_minutes_hourly(spark, folder):
+    return streaming.stream_lost_minutes_hourly(spark, folder)
+
+
+def stream_reading_latest(spark, folder):
+    return streaming.stream_reading_latest(spark, folder)
+
+
+def stream_dedup_resent(spark, folder):
+    return streaming.stream_dedup_resent(spark, folder)
+
+
+def stream_dim_stop_reason(spark, folder):
+    return streaming.stream_dim_stop_reason(spark, folder)
