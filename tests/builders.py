@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka_time timestamp, msg_key binary, "
@@ -33,7 +34,8 @@ def envelope(table: str, op: str, before: dict | None, after: dict | None, lsn:
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
+    """One Parquet file per table, laid out like a dump of the logs."""
     folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
     for name, df in tables.items():
-        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+        pq.write_table(df.toArrow(), os.path.join(folder, f"{name}.parquet"))
     return folder
