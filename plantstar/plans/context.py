@@ -57,6 +57,10 @@ class Warehouse:
             self._dims[name] = self._builders()[name]()
         return self._dims[name]
 
+    def use_dim(self, name: str, table: DataFrame) -> None:
+        """Use an already written dimension table instead of building it."""
+        self._dims[name] = table
+
     # Code → surrogate key lookups (lowest key when a code repeats).
     def unit_keys(self) -> DataFrame:
         return code_lookup(self.dim("production_unit"), "codigo", "sk_unidade_producao")

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantstar.operators.keys import build_calendar as _calendar
-from plantstar.plans import cdc_jobs, documents, facts, feeds, merge_jobs, reports
+from plantstar.plans import cdc_jobs, documents, facts, feeds, merge_jobs, models, reports, warehouse
 from plantstar.plans import dimensions as dims
 from plantstar.plans.context import Warehouse
+from plantstar.session import run_dir
 from plantstar.sources import catalog
 from plantstar.streaming import jobs as streaming
 
@@ -317,3 +318,16 @@ def stream_dedup_resent(spark, folder):
 
 def stream_dim_stop_reason(spark, folder):
     return streaming.stream_dim_stop_reason(spark, folder)
+
+
+# Models and the full refresh
+def stop_duration_model(spark, folder):
+    return models.stop_duration_model(_wh(spark, folder))
+
+
+def scrap_forecast_by_order(spark, folder):
+    return models.scrap_forecast_by_order(_wh(spark, folder))
+
+
+def warehouse_refresh(spark, folder):
+    return warehouse.refresh_warehouse(spark, folder, run_dir(spark, "warehouse"))
