@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantstar.sources.messages import parse_json_object, unique_positions, value_text
+from plantstar.sources.messages import unique_positions, value_text, with_json_object
 from plantstar.sources.schemas import CDC_ROW_DDL, envelope_schema
 
 #: Columns ordering the versions of a row.
@@ -37,10 +37,9 @@ def envelopes(log: DataFrame, row: T.StructType | str | None, keep_invalid: bool
     Output: message columns, ``op``, ``ts_ms``, ``before``, ``after``, the source
     block's ordering fields, ``source_table`` and ``id`` (of after, else before).
     """
-    parsed, is_object = parse_json_object(value_text(), envelope_schema(row))
-    env = unique_positions(log).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_time",
-        parsed.alias("_e"), is_object.alias("is_object"))
+    env = with_json_object(
+        unique_positions(log).select("topic", "kafka_partition", "kafka_offset", "kafka_time", "msg_value"),
+        value_text(), envelope_schema(row), out="_e").drop("msg_value")
     if not keep_invalid:
         env = env.where("is_object")
     ok = F.col("is_object")
@@ -105,10 +104,9 @@ def live_images(log: DataFrame) -> DataFrame:
     (:func:`typed_live`). Output: ``table, id, commit_lsn, event_serial_no,
     kafka_offset, value``.
     """
-    parsed, is_object = parse_json_object(value_text(), envelope_schema("id bigint"))
-    env = (unique_positions(log).where(F.col("msg_value").isNotNull())
-           .select(table_of_topic().alias("table"), "kafka_offset", value_text().alias("value"),
-                   parsed.alias("_e"), is_object.alias("_ok"))
+    base = (unique_positions(log).where(F.col("msg_value").isNotNull())
+            .select(table_of_topic().alias("table"), "kafka_offset", value_text().alias("value")))
+    env = (with_json_object(base, F.col("value"), envelope_schema("id bigint"), out="_e", flag="_ok")
            .where(F.col("_ok") & F.col("_e.after").isNotNull() & F.col("table").isNotNull()))
     version = F.struct(F.col("_e.source.commit_lsn").alias("commit_lsn"),
                        F.col("_e.source.event_serial_no").alias("event_serial_no"), "kafka_offset")

@@ -48,21 +48,27 @@ def value_text(c: str | Column = "msg_value") -> Column:
     return col.cast("string")
 
 
-def parse_json_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Parse ``text`` by ``schema`` in one pass.
-
-    Returns ``(parsed, is_object)``. Unknown fields are ignored, missing ones
-    are NULL, and a field whose value does not fit its type is NULL while the
-    other fields keep their values. ``is_object`` tells a JSON object from a
-    NULL, truncated or non-object value; the extra check only runs on the rare
-    values the parser flagged.
+def with_json_object(df: DataFrame, text: Column, schema: T.StructType, out: str = "_m",
+                     flag: str = "is_object") -> DataFrame:
+    """Add ``out`` (``text`` parsed by ``schema``) and ``flag`` (whether it is a JSON object).
+
+    Unknown fields are ignored, missing ones are NULL, and a field whose value
+    does not fit its type is NULL while the other fields keep their values.
+    The flag tells a JSON object from a NULL, truncated or non-object value;
+    the extra check only runs on the rare values the parser flagged.
+
+    The parse sits in a one-element generator, so it runs once per message:
+    the optimizer can neither copy it into each field access nor push a
+    filter on the flag below it.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    is_object = (F.when(text.isNull(), F.lit(False))
-                 .when(parsed[_CORRUPT].isNull(), text.rlike(r"^\s*\{"))
-                 .otherwise(F.json_object_keys(text).isNotNull()))
-    return parsed, is_object
+    gen = df.select("*", F.inline(F.array(F.struct(text.alias("_text"), parsed.alias(out)))))
+    t = F.col("_text")
+    is_object = (F.when(t.isNull(), F.lit(False))
+                 .when(F.col(out)[_CORRUPT].isNull(), t.rlike(r"^\s*\{"))
+                 .otherwise(F.json_object_keys(t).isNotNull()))
+    return gen.withColumn(flag, is_object).drop("_text")
 
 
 def parse_feed(log: DataFrame, kind: str, keep: tuple[str, ...] = ("topic", "kafka_partition", "kafka_offset",
@@ -73,15 +79,14 @@ def parse_feed(log: DataFrame, kind: str, keep: tuple[str, ...] = ("topic", "kaf
     a JSON object gives a row whose payload fields are all NULL.
     """
     schema = T.StructType.fromDDL(FEED_DDL[kind])
-    parsed, is_object = parse_json_object(value_text(), schema)
     times = set(FEED_TIME_FIELDS[kind])
     fields = []
     for f in schema.fields:
         v = F.col("_m")[f.name]
         v = F.when(F.col("is_object"), v)
         fields.append((plant_timestamp(v) if f.name in times else v).alias(f.name))
-    return (log.select(*keep, parsed.alias("_m"), is_object.alias("is_object"))
-            .select(*keep, "is_object", *fields))
+    parsed = with_json_object(log.select(*keep, "msg_value"), value_text(), schema)
+    return parsed.select(*keep, "is_object", *fields)
 
 
 def feed_rows(log: DataFrame, kind: str, payloads_once: bool = False) -> DataFrame:
