@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstar.functions.timefmt import CALENDAR_FIRST, CALENDAR_LAST
-from plantstar.session import run_dir
+from plantstar.operators.ordering import number_rows
 
 
 def max_key(target: DataFrame, sk_col: str) -> int:
@@ -20,28 +20,12 @@ def max_key(target: DataFrame, sk_col: str) -> int:
 def rank_codes(codes: DataFrame, code_col: str, rank_col: str, base: int = 0, unique: bool = False) -> DataFrame:
     """Number the distinct non-null codes ``base + 1, base + 2, …`` in ascending binary order.
 
-    No single task sees all codes: codes are range-partitioned, written once
-    (so every reader sees the same partitioning), numbered within their range
-    and shifted by the sizes of the ranges before them. Only one count per
-    range reaches the offset computation, so that step is bounded by the
-    number of ranges.
+    No single task sees all codes (see :func:`number_rows`).
     """
-    spark = codes.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = run_dir(spark, "ranked-codes")
     distinct = codes.select(code_col).where(F.col(code_col).isNotNull())
     if not unique:
         distinct = distinct.distinct()
-    (distinct.repartitionByRange(n, code_col)
-     .withColumn("_range", F.spark_partition_id())
-     .write.parquet(path))
-    ranged = spark.read.parquet(path)
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(code_col)))
-    return (local.join(F.broadcast(offsets), "_range")
-            .select(code_col, (F.lit(base) + F.col("_offset") + F.col("_local")).cast("bigint").alias(rank_col)))
+    return number_rows(distinct, [(code_col, True, True)], rank_col, start=base + 1)
 
 
 def assign_surrogate_keys(target: DataFrame, source_codes: DataFrame, code_col: str, sk_col: str) -> DataFrame:
@@ -57,8 +41,7 @@ def assign_surrogate_keys(target: DataFrame, source_codes: DataFrame, code_col:
 
 def key_members(members: DataFrame, code_col: str, sk_col: str) -> DataFrame:
     """Number members of a dimension built from scratch (one row per code): sk = rank of the code."""
-    keys = rank_codes(members, code_col, sk_col, 0, unique=True)
-    return members.join(keys, code_col, "inner")
+    return number_rows(members.where(F.col(code_col).isNotNull()), [(code_col, True, True)], sk_col, start=1)
 
 
 def code_lookup(dim: DataFrame, code_col: str, sk_col: str, *extra: str, as_code: str | None = None,

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantstar.operators.keys import assign_surrogate_keys
+from plantstar.operators.keys import max_key
+from plantstar.operators.ordering import number_rows
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
@@ -82,6 +83,5 @@ def upsert_scd1(target: DataFrame, source: DataFrame, key: str, sk_col: str,
     check_columns(source.select(key, *columns), target)
     updated = keyed_update(target, source, columns, key)
     new = pending_inserts(source, target, key)
-    keys = assign_surrogate_keys(target, new, key, sk_col)
-    inserted = new.join(keys, key, "inner")
+    inserted = number_rows(new, [(key, True, True)], sk_col, start=max_key(target, sk_col) + 1)
     return updated.unionByName(inserted.select(*target.columns))

@@ -20,22 +20,26 @@ def _sort(c: Column, ascending: bool, nulls_first: bool) -> Column:
 
 
 def number_rows(df: DataFrame, order: Sequence[SortKey], col: str = "row_no", start: int = 0) -> DataFrame:
-    """Number rows ``start, start + 1, …`` in ``order``.
+    """Number rows ``start, start + 1, …`` in ``order``, keeping all columns.
 
-    The rows are range-partitioned by the order and written once, numbered
-    within each range, and shifted by the sizes of the ranges before them;
+    Rows are range-partitioned by the order, sorted within each range and
+    numbered there in the same pass that writes them once (the position in a
+    partition is the low 33 bits of ``monotonically_increasing_id``). The
+    written ranges are then shifted by the sizes of the ranges before them;
     only one count per range meets in one place.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = run_dir(spark, "numbered")
     sort_exprs = [_sort(F.col(c), asc, nf) for c, asc, nf in order]
-    df.repartitionByRange(n, *sort_exprs).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    position = (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+    (df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+     .withColumn("_range", F.spark_partition_id()).withColumn("_local", position)
+     .write.parquet(path))
     ranged = spark.read.parquet(path)
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranged.groupBy("_range").agg(F.max("_local").alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*sort_exprs)))
-    out = local.join(F.broadcast(offsets), "_range")
+    out = ranged.join(F.broadcast(offsets), "_range")
     return (out.withColumn(col, (F.lit(start) - 1 + F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_range", "_offset", "_local"))
