@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plantstar.functions.documents import decoded_orders, explode_components, explode_orders
 from plantstar.functions.text import (classify_by_pattern, counts_against_oee, employee_status, fold_description,
-                                      fold_tag, prefix_label, trailing_digits)
+                                      prefix_label, trailing_digits)
 from plantstar.operators.keys import key_members
 from plantstar.operators.merge import upsert_scd1
 from plantstar.sources.cdc import VERSION_ORDER, live_images, typed_live
@@ -138,7 +138,7 @@ def load_dim_attribute(plant_changes: DataFrame) -> DataFrame:
     live = live_members(plant_changes, "dw_attribute")
     rows = live.select(
         fold_description(F.col("after.description")).alias("codigo"),
-        fold_tag(F.col("after.attribute")).alias("nome"),
+        fold_description(F.col("after.attribute")).alias("nome"),
         classify_by_pattern(F.col("after.attribute")).alias("classe"),
         F.lit("processo").alias("tipo_atributo"),
         *VERSION_ORDER, (-F.col("id")).alias("_neg_id"),
