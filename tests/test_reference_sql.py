@@ -1,5 +1,6 @@
 """Queries compared with their reference SQL, run by DuckDB straight over the message tables."""
 
+import os
 import pathlib
 
 import pytest
@@ -11,8 +12,12 @@ SQL_DIR = pathlib.Path(jobs.__file__).parent / "sql"
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    expected = duck_rows(sf001, (SQL_DIR / f"{name}.sql").read_text())
+def test_matches_reference_sql(spark, data_root, tables, name):
+    folder = os.path.join(data_root, tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {tables} tables")
+    df = getattr(jobs, name)(spark, folder)
+    expected = duck_rows(folder, (SQL_DIR / f"{name}.sql").read_text())
     assert_same_rows([tuple(r) for r in df.collect()], expected)
