@@ -46,7 +46,7 @@ def open_stops(wh: Warehouse) -> DataFrame:
 
 def step_durations(wh: Warehouse) -> DataFrame:
     """One row per step id with both times parsed (the payload at its lowest position): name and seconds."""
-    steps = (feed_rows(wh["step_feed"], "step", payloads_once=True)
+    steps = (feed_rows(wh["step_feed"], "step", payloads_once=True, with_position=True)
              .where(F.col("id").isNotNull() & F.col("datahorainicio").isNotNull()
                     & F.col("datahorafinal").isNotNull()))
     first = steps.groupBy("id").agg(F.min(F.struct("kafka_partition", "kafka_offset", "microtempo_nome",

@@ -24,23 +24,34 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def unique_positions(log: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once; copies of a position are identical rows."""
-    return log.dropDuplicates(POSITION)
+#: Message columns the jobs read (the key is not used).
+MESSAGE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_time", "msg_value"]
 
 
-def unique_payloads(log: DataFrame) -> DataFrame:
-    """Each distinct non-null payload of a topic once, at its lowest (partition, offset).
+def unique_positions(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each (topic, partition, offset) once.
 
-    This also removes copies of a position, so one aggregation does both. It
-    partially aggregates before the shuffle, so a payload resent many times
-    costs no more than one copy.
+    Copies of a position are identical rows, so a distinct over the needed
+    columns is enough: it hash-aggregates map-side, with no sort.
     """
-    first = F.min(F.struct("kafka_partition", "kafka_offset", "kafka_time", "msg_key")).alias("_first")
-    return (log.where(F.col("msg_value").isNotNull())
-            .groupBy("topic", "msg_value").agg(first)
-            .select("topic", "_first.kafka_partition", "_first.kafka_offset", "_first.kafka_time",
-                    "_first.msg_key", "msg_value"))
+    cols = columns or MESSAGE_COLUMNS
+    cols = list(dict.fromkeys(POSITION + [c for c in cols if c in log.columns]))
+    return log.select(*cols).distinct()
+
+
+def unique_payloads(log: DataFrame, with_position: bool = False) -> DataFrame:
+    """Each distinct non-null payload of a topic once.
+
+    With ``with_position`` the payload keeps its lowest (partition, offset)
+    and that message's broker time. Either way it is one partial aggregation,
+    so a payload resent many times costs no more than one copy.
+    """
+    msgs = log.where(F.col("msg_value").isNotNull())
+    if not with_position:
+        return msgs.select("topic", "msg_value").distinct()
+    first = F.min(F.struct("kafka_partition", "kafka_offset", "kafka_time")).alias("_first")
+    return (msgs.groupBy("topic", "msg_value").agg(first)
+            .select("topic", "_first.kafka_partition", "_first.kafka_offset", "_first.kafka_time", "msg_value"))
 
 
 def value_text(c: str | Column = "msg_value") -> Column:
@@ -89,7 +100,14 @@ def parse_feed(log: DataFrame, kind: str, keep: tuple[str, ...] = ("topic", "kaf
     return parsed.select(*keep, "is_object", *fields)
 
 
-def feed_rows(log: DataFrame, kind: str, payloads_once: bool = False) -> DataFrame:
-    """Deduplicated, parsed feed: positions once (or payloads once), non-JSON values dropped."""
-    msgs = unique_payloads(log) if payloads_once else unique_positions(log).where(F.col("msg_value").isNotNull())
+def feed_rows(log: DataFrame, kind: str, payloads_once: bool = False, with_position: bool = False) -> DataFrame:
+    """Deduplicated, parsed feed: positions once (or payloads once), non-JSON values dropped.
+
+    Counting payloads once drops the message columns unless ``with_position``
+    asks for each payload's first position.
+    """
+    if payloads_once and not with_position:
+        return parse_feed(unique_payloads(log), kind, keep=("topic",)).where("is_object").drop("is_object")
+    msgs = unique_payloads(log, True) if payloads_once else \
+        unique_positions(log, ["kafka_time", "msg_value"]).where(F.col("msg_value").isNotNull())
     return parse_feed(msgs, kind).where("is_object").drop("is_object")
