@@ -45,8 +45,15 @@ def key_members(members: DataFrame, code_col: str, sk_col: str) -> DataFrame:
 
 
 def code_lookup(dim: DataFrame, code_col: str, sk_col: str, *extra: str, as_code: str | None = None,
-                as_sk: str | None = None) -> DataFrame:
-    """One row per code with its lowest surrogate key (and that member's ``extra`` columns)."""
+                as_sk: str | None = None, unique: bool = False) -> DataFrame:
+    """One row per code with its lowest surrogate key (and that member's ``extra`` columns).
+
+    ``unique`` says the dimension already holds one member per code, so no
+    regrouping is needed.
+    """
+    if unique:
+        return dim.where(F.col(code_col).isNotNull()).select(
+            F.col(code_col).alias(as_code or code_col), F.col(sk_col).alias(as_sk or sk_col), *extra)
     best = F.min(F.struct(sk_col, *extra)).alias("_m")
     out = (dim.where(F.col(code_col).isNotNull()).groupBy(code_col).agg(best)
            .select(F.col(code_col).alias(as_code or code_col), F.col("_m." + sk_col).alias(as_sk or sk_col),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstar.session import run_dir
@@ -26,7 +26,7 @@ def number_rows(df: DataFrame, order: Sequence[SortKey], col: str = "row_no", st
     numbered there in the same pass that writes them once (the position in a
     partition is the low 33 bits of ``monotonically_increasing_id``). The
     written ranges are then shifted by the sizes of the ranges before them;
-    only one count per range meets in one place.
+    only one count per range reaches the driver.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -37,9 +37,13 @@ def number_rows(df: DataFrame, order: Sequence[SortKey], col: str = "row_no", st
      .withColumn("_range", F.spark_partition_id()).withColumn("_local", position)
      .write.parquet(path))
     ranged = spark.read.parquet(path)
-    sizes = ranged.groupBy("_range").agg(F.max("_local").alias("_n"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = ranged.join(F.broadcast(offsets), "_range")
-    return (out.withColumn(col, (F.lit(start) - 1 + F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_range", "_offset", "_local"))
+    # One count per range, bounded by the number of ranges, becomes a constant
+    # array of offsets; numbering a row is then a projection.
+    sizes = dict(ranged.groupBy("_range").agg(F.max("_local")).collect())
+    offsets, total = [], 0
+    for r in range(max(sizes) + 1 if sizes else 0):
+        offsets.append(total)
+        total += int(sizes.get(r, 0))
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1) if offsets else F.lit(0)
+    return (ranged.withColumn(col, (F.lit(start) - 1 + offset + F.col("_local")).cast("bigint"))
+            .drop("_range", "_local"))

@@ -61,27 +61,29 @@ class Warehouse:
         """Use an already written dimension table instead of building it."""
         self._dims[name] = table
 
-    # Code → surrogate key lookups (lowest key when a code repeats).
+    # Code → surrogate key lookups. Built dimensions hold one member per code;
+    # the employee dimension (merged into an existing table) and step names may
+    # repeat, and then the lowest key wins.
     def unit_keys(self) -> DataFrame:
-        return code_lookup(self.dim("production_unit"), "codigo", "sk_unidade_producao")
+        return code_lookup(self.dim("production_unit"), "codigo", "sk_unidade_producao", unique=True)
 
     def stop_reason_keys(self) -> DataFrame:
-        return code_lookup(self.dim("stop_reason"), "codigo", "sk_parada", "oee_sn")
+        return code_lookup(self.dim("stop_reason"), "codigo", "sk_parada", "oee_sn", unique=True)
 
     def scrap_reason_keys(self) -> DataFrame:
-        return code_lookup(self.dim("scrap_reason"), "codigo", "sk_refugo")
+        return code_lookup(self.dim("scrap_reason"), "codigo", "sk_refugo", unique=True)
 
     def employee_keys(self) -> DataFrame:
         return code_lookup(self.dim("employee"), "codigo", "sk_colaborador")
 
     def shift_keys(self) -> DataFrame:
-        return code_lookup(self.dim("shift"), "codigo", "sk_turno")
+        return code_lookup(self.dim("shift"), "codigo", "sk_turno", unique=True)
 
     def product_keys(self) -> DataFrame:
-        return code_lookup(self.dim("product"), "codigo", "sk_produto")
+        return code_lookup(self.dim("product"), "codigo", "sk_produto", unique=True)
 
     def attribute_keys(self) -> DataFrame:
-        return code_lookup(self.dim("attribute"), "codigo", "sk_atributos")
+        return code_lookup(self.dim("attribute"), "codigo", "sk_atributos", unique=True)
 
     def cycle_step_keys(self) -> DataFrame:
         return code_lookup(self.dim("cycle_step"), "nome", "sk_microtempo")
