@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from plantstar.functions.text import decimal_comma_number
 from plantstar.functions.timefmt import PLANT_UTC_OFFSET_HOURS, elapsed_seconds
 from plantstar.plans.context import Warehouse
+from plantstar.session import materialize
 from plantstar.sources.messages import feed_rows, parse_feed, unique_positions
 
 #: Accuracy of the approximate percentile sketches (relative rank error ≈ 1 / accuracy).
@@ -117,12 +118,15 @@ def reading_trend_fit(wh: Warehouse, origin: _dt.datetime = TREND_ORIGIN) -> Dat
 def reading_zscore_outliers(wh: Warehouse, k: float = 4.0) -> DataFrame:
     """Readings more than ``k`` population standard deviations from their attribute's mean.
 
-    Per-attribute moments come from a partial aggregation; the readings then
-    meet that one-row-per-attribute table in a join the planner may broadcast.
+    Per-attribute moments come from a partial aggregation and are written
+    once; the readings then meet that small file in a join the planner sizes
+    from the file, so it is broadcast instead of shuffling every reading.
     """
     r = readings(wh, payloads_once=False).where(F.col("valor_num").isNotNull()) \
         .select("kafka_partition", "kafka_offset", "atributo_codigo", F.col("valor_num").alias("value"))
-    stats = r.groupBy("atributo_codigo").agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std"))
+    stats = materialize(
+        r.groupBy("atributo_codigo").agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_std")),
+        wh.spark, "attribute-moments")
     joined = r.join(stats, r["atributo_codigo"].eqNullSafe(stats["atributo_codigo"]), "inner").drop(stats["atributo_codigo"])
     out = joined.where((F.col("_std") > 0) & (F.abs(F.col("value") - F.col("_mean")) > k * F.col("_std")))
     return out.select("kafka_partition", "kafka_offset", "atributo_codigo", "value",
