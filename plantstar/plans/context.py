@@ -10,6 +10,7 @@ under the broadcast threshold and shuffles otherwise.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,27 @@ class Warehouse:
             self._dims[name] = self._builders()[name]()
         return self._dims[name]
 
+    def prepare(self, *names: str) -> Warehouse:
+        """Build the named dimensions concurrently (they are independent).
+
+        Each build writes small tables; running them from several driver
+        threads lets Spark schedule their jobs side by side instead of one
+        after another. The change logs' live images are built first.
+        """
+        todo = [n for n in names if n not in self._dims]
+        if not todo:
+            return self
+        logs = {"queue_changes" if n in ("raw_material", "product") else "plant_changes" for n in todo}
+        if "product" in todo:
+            logs.add("plant_changes")
+        with ThreadPoolExecutor(max_workers=len(logs)) as pool:
+            list(pool.map(self.live, sorted(logs)))
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            built = list(pool.map(lambda n: (n, self._builders()[n]()), todo))
+        for n, df in built:
+            self._dims.setdefault(n, df)
+        return self
+
     def use_dim(self, name: str, table: DataFrame) -> None:
         """Use an already written dimension table instead of building it."""
         self._dims[name] = table

@@ -66,6 +66,7 @@ def stop_minutes(start: Column, end: Column, code: Column, oee_sn: Column, exact
 
 def stops_checked(wh: Warehouse, feed: DataFrame | None = None) -> DataFrame:
     """Every stop message (positions once) with its keys and ``reject`` = first failing check."""
+    wh.prepare("production_unit", "stop_reason")
     msgs = unique_positions(feed if feed is not None else wh["stop_feed"])
     ev = parse_feed(msgs, "stop")
     ev = _lookup_join(ev, wh.unit_keys(), "unidade_producao")
@@ -158,6 +159,7 @@ def stops_rejoined_by_order(wh: Warehouse) -> DataFrame:
 # Scrap -----------------------------------------------------------------------
 
 def scrap_checked(wh: Warehouse, feed: DataFrame | None = None) -> DataFrame:
+    wh.prepare("employee", "production_unit", "scrap_reason")
     msgs = unique_positions(feed if feed is not None else wh["scrap_feed"])
     ev = parse_feed(msgs, "scrap")
     ev = _lookup_join(ev, wh.employee_keys(), "codigo_operador")
@@ -207,6 +209,7 @@ def production_checked(wh: Warehouse) -> DataFrame:
     step id; skewed ids are split by adaptive execution. The eight lookups are
     joins to small dimension tables.
     """
+    wh.prepare("production_unit", "product", "attribute", "cycle_step", "shift", "employee")
     readings = parse_feed(unique_positions(wh["reading_feed"]).where(F.col("msg_value").isNotNull()), "reading") \
         .where("is_object").select("id_microtempo", "etiqueta_valor", "nr_ordem_producao", "microtempo_nome",
                                    "atributo_codigo", "valor", "produto_codigo", "codigo_unidade_producao")
