@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plantstar.functions.text import grouped_decimal_number
 from plantstar.functions.timefmt import elapsed_seconds, key_to_date, plant_timestamp
 from plantstar.operators.hierarchy import parent_chains
+from plantstar.operators.intervals import merge_touching
 from plantstar.operators.ordering import number_rows
 from plantstar.plans import facts as X
 from plantstar.plans.context import Warehouse
@@ -93,16 +94,13 @@ def stop_episodes(wh: Warehouse) -> DataFrame:
     """Overlapping or touching stops of one machine merged into downtime episodes.
 
     A stop opens a new episode when it starts after the latest end seen so far
-    on its machine; a running count of openings numbers the episodes.
+    on its machine (see :func:`merge_touching`, which spreads a busy machine's
+    stops over many tasks).
     """
     stops = (X.loaded_stop_events(wh).where(F.col("data_fim") >= F.col("data_inicio"))
              .select("unidade_producao", "parada_codigo", "data_inicio", "data_fim"))
-    w = Window.partitionBy("unidade_producao").orderBy("data_inicio", "data_fim", "parada_codigo")
-    prev_end = F.max("data_fim").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opened = F.when(prev_end.isNull() | (F.col("data_inicio") > prev_end), 1).otherwise(0)
-    flagged = stops.withColumn("_open", opened)
-    numbered = flagged.withColumn("_episode", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    ep = numbered.groupBy("unidade_producao", "_episode").agg(
+    numbered = merge_touching(stops, "unidade_producao", "data_inicio", "data_fim", ["parada_codigo"])
+    ep = numbered.groupBy("unidade_producao", "episode").agg(
         F.min("data_inicio").alias("episode_start"), F.max("data_fim").alias("episode_end"),
         F.count(F.lit(1)).alias("n_stops"), F.count_distinct("parada_codigo").alias("n_reasons"))
     return ep.select("unidade_producao", "episode_start", "episode_end", "n_stops", "n_reasons",

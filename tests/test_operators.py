@@ -73,3 +73,26 @@ def test_parent_chains_with_broken_and_cycle(spark):
     assert got["M"] == ("P", 2, "P/A/M", False, False)
     assert got["X"] == ("X", 0, "X", True, False)
     assert got["C1"] == (None, 1, "C2/C1", False, True)
+
+
+def test_merge_touching_matches_a_sequential_scan(spark):
+    import datetime as dt
+    import random
+    from plantstar.operators.intervals import merge_touching
+    rnd = random.Random(3)
+    rows = []
+    for i in range(600):
+        unit = "HOT" if i % 3 else f"U{i % 7}"
+        s = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rnd.randint(0, 20000))
+        rows.append((unit, s, s + dt.timedelta(minutes=rnd.choice([0, 1, 5, 30, 120])), f"c{i % 4}"))
+    df = spark.createDataFrame(rows, "u string, s timestamp_ntz, e timestamp_ntz, c string")
+    got = {(r.u, r.s, r.e, r.c, r.episode) for r in merge_touching(df, "u", "s", "e", ["c"]).collect()}
+    expected = set()
+    for unit in {r[0] for r in rows}:
+        end, ep = None, 0
+        for r in sorted((r for r in rows if r[0] == unit), key=lambda r: (r[1], r[2], r[3])):
+            if end is None or r[1] > end:
+                ep += 1
+            end = r[2] if end is None else max(end, r[2])
+            expected.add((unit, r[1], r[2], r[3], ep))
+    assert got == expected
