@@ -96,3 +96,29 @@ def test_rejoin_by_order_pairs_every_value(spark):
     ])
     assert X.fact_stops(wh).count() == 2
     assert X.stops_rejoined_by_order(wh).count() == 4
+
+
+def test_stop_duration_model_learns_reason_signal(spark):
+    import datetime as dt
+    import random
+
+    from plantstar.plans.models import stop_duration_model
+    rnd = random.Random(5)
+    stops = []
+    t = dt.datetime(2024, 1, 1, 6, 0, 0)
+    # Made-up stops: reason 1101 lasts about a minute, reason 1102 about an hour.
+    for i in range(400):
+        t += dt.timedelta(minutes=rnd.randint(200, 400))
+        code = "1101" if rnd.random() < 0.5 else "1102"
+        minutes = rnd.uniform(0.5, 1.5) if code == "1101" else rnd.uniform(50, 70)
+        end = t + dt.timedelta(minutes=minutes)
+        stops.append(stop(f"O{i}", rnd.choice(["MQ1", "MQ2"]), code, t.strftime("%Y-%m-%d %H:%M:%S"),
+                          end.strftime("%Y-%m-%d %H:%M:%S")))
+    wh = small_plant(spark, stops)
+    scored = stop_duration_model(wh).select(F.log1p("actual_minutes").alias("a"),
+                                           F.log1p("predicted_minutes").alias("p")).collect()
+    assert len(scored) > 50
+    model_err = sum(abs(r.a - r.p) for r in scored) / len(scored)
+    median = sorted(r.a for r in scored)[len(scored) // 2]
+    baseline_err = sum(abs(r.a - median) for r in scored) / len(scored)
+    assert model_err < 0.3 * baseline_err
