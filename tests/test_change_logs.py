@@ -122,3 +122,21 @@ def test_stop_duration_model_learns_reason_signal(spark):
     median = sorted(r.a for r in scored)[len(scored) // 2]
     baseline_err = sum(abs(r.a - median) for r in scored) / len(scored)
     assert model_err < 0.3 * baseline_err
+
+
+def test_schema_drift_both_directions(spark):
+    from plantstar.plans.cdc_jobs import schema_drift_report
+    t = "mes.plantdb.dbo.dw_shift"
+    # Made-up shift images: one carries a field the catalog lacks, none carries 'journey'.
+    changes = log(spark, t, [envelope("dw_shift", "r", None, {"id": 1, "code": "T1", "nickname": "x"}, 1),
+                             envelope("dw_shift", "d", {"id": 2, "code": "T2"}, None, 2)])
+    catalog = spark.createDataFrame(
+        [("dbo", "dw_shift", "BASE TABLE", c, "varchar", i + 1, None, None) for i, c in enumerate(["id", "code", "journey"])]
+        + [("dbo", "dw_other", "BASE TABLE", "id", "bigint", 1, 19, 0)],
+        "table_schema string, table_name string, table_type string, column_name string, data_type string, "
+        "ordinal_position int, numeric_precision int, numeric_scale int")
+    queue = log(spark, "mes.plantdb.dbo.dw_integration_queue", [])
+    wh = Warehouse(spark, write_tables(spark, {"plant_changes": changes, "queue_changes": queue,
+                                               "column_catalog": catalog}))
+    got = sorted(tuple(r) for r in schema_drift_report(wh).collect())
+    assert got == [("dw_shift", "journey", "never_sent"), ("dw_shift", "nickname", "not_in_catalog")]
