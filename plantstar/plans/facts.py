@@ -120,12 +120,13 @@ def loaded_stop_events(wh: Warehouse) -> DataFrame:
 
 
 def stops_rejoined_by_order(wh: Warehouse) -> DataFrame:
-    """The stop fact as assembled by rejoining each lookup on the order number.
+    """The stop fact assembled by rejoining each lookup on the order number.
 
     Per order, resolved units, reasons, start and end dates and clock texts are
     taken independently and paired, so an order with several stops gives every
-    combination. Kept to reproduce that original assembly; the regular stop
-    fact has one row per stop.
+    combination (an order with n stops can give up to n⁶ rows). Use it only on
+    bounded input, to compare with loads made that way; the regular stop fact
+    has one row per stop.
     """
     ev = stops_checked(wh).where(F.col("is_object") & F.col("ordem_producao").isNotNull())
     o = "ordem_producao"
