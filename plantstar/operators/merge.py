@@ -54,12 +54,14 @@ def keyed_update(target: DataFrame, source: DataFrame, columns: Sequence[str], t
 def pending_inserts(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Source rows whose key no target row has; NULL keys are never returned."""
     return (source.where(F.col(key).isNotNull())
-            .join(target.select(key).where(F.col(key).isNotNull()), key, "left_anti"))
+            .join(target.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+            .select(*source.columns))
 
 
 def key_scan(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Target rows whose key occurs in the source (a semi join; each target row once)."""
-    return target.join(source.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+    return (target.join(source.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+            .select(*target.columns))
 
 
 class SchemaMismatch(ValueError):
