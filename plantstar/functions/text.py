@@ -91,10 +91,18 @@ def decimal_comma_number(c) -> Column:
     return F.when(s.rlike(_DECIMAL_PATTERN), s.cast("double"))
 
 
-def grouped_decimal_number(c) -> Column:
-    """Quantities such as ``1.234,5``: trim spaces, drop ``.``, ``,`` → ``.``; other text is NULL."""
+#: Exact type for quantities sent as decimal text, so sums (and ties between them) are exact.
+QUANTITY_TYPE = "decimal(38,9)"
+
+
+def grouped_decimal_number(c, exact: bool = False) -> Column:
+    """Quantities such as ``1.234,5``: trim spaces, drop ``.``, ``,`` → ``.``; other text is NULL.
+
+    With ``exact`` the value is a decimal, for sums that must not depend on
+    the order in which partial sums meet.
+    """
     s = F.replace(F.replace(F.trim(_col(c)), F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    return F.when(s.rlike(_DECIMAL_PATTERN), s.cast("double"))
+    return F.when(s.rlike(_DECIMAL_PATTERN), s.try_cast(QUANTITY_TYPE) if exact else s.cast("double"))
 
 
 def entity_name(c) -> Column:

@@ -21,6 +21,11 @@ def _sum0(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0)).cast("double")
 
 
+def _quantity_sum(c: str) -> Column:
+    """Exact sum of quantities sent as decimal text, returned as a double (0 if none)."""
+    return F.coalesce(F.sum(grouped_decimal_number(c, exact=True)).cast("double"), F.lit(0.0))
+
+
 # Downtime --------------------------------------------------------------------
 
 def lost_minutes_by_unit_day(wh: Warehouse) -> DataFrame:
@@ -113,10 +118,11 @@ def scrap_by_reason_day(wh: Warehouse) -> DataFrame:
     fact = X.fact_scrap(wh)
     reasons = wh.dim("scrap_reason").select(F.col("sk_refugo").alias("fk_refugo"),
                                             F.col("codigo").alias("codigo_refugo"))
-    q = grouped_decimal_number("quantidade_refugada")
+    q = grouped_decimal_number("quantidade_refugada", exact=True)
     return (fact.join(reasons, "fk_refugo", "inner").withColumn("_q", q)
             .groupBy("codigo_refugo", key_to_date("fk_data_refugo").alias("dia"))
-            .agg(F.count(F.lit(1)).alias("n_postings"), _sum0("_q").alias("quantity"),
+            .agg(F.count(F.lit(1)).alias("n_postings"),
+                 F.coalesce(F.sum("_q").cast("double"), F.lit(0.0)).alias("quantity"),
                  F.count(F.when(F.col("_q").isNull(), 1)).alias("n_invalid")))
 
 
@@ -127,7 +133,7 @@ def operator_scrap_top10(wh: Warehouse, top: int = 10) -> DataFrame:
     per = (fact.join(emp, "fk_colaborador_producao", "inner")
            .withColumn("mes", F.date_format(key_to_date("fk_data_refugo"), "yyyy-MM"))
            .groupBy("mes", "fk_colaborador_producao", "codigo", "nome")
-           .agg(_sum0(grouped_decimal_number("quantidade_refugada")).alias("quantity")))
+           .agg(_quantity_sum("quantidade_refugada").alias("quantity")))
     w = Window.partitionBy("mes").orderBy(F.col("quantity").desc(), F.col("codigo").asc())
     return (per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
             .select("mes", "rank", "codigo", "nome", "quantity"))
@@ -136,7 +142,7 @@ def operator_scrap_top10(wh: Warehouse, top: int = 10) -> DataFrame:
 def order_scrap_ratio(wh: Warehouse) -> DataFrame:
     from plantstar.plans.documents import flatten_order_payload
     fact = X.fact_scrap(wh)
-    per = fact.groupBy("nr_producao").agg(_sum0(grouped_decimal_number("quantidade_refugada")).alias("scrap_quantity"))
+    per = fact.groupBy("nr_producao").agg(_quantity_sum("quantidade_refugada").alias("scrap_quantity"))
     orders = flatten_order_payload(wh["queue_changes"], with_version=True)
     best = (orders.where(F.col("numeroOrdem").isNotNull()).groupBy("numeroOrdem")
             .agg(F.max(F.struct("commit_lsn", "event_serial_no", "kafka_offset", "order_pos", "qtdeProduzir"))
@@ -258,7 +264,7 @@ def plant_daily_summary(wh: Warehouse) -> DataFrame:
     scrap = (X.fact_scrap(wh).join(plant_of.select(F.col("sk_unidade_producao").alias("fk_unidade_producao"),
                                                    "plant"), "fk_unidade_producao")
              .groupBy("plant", key_to_date("fk_data_refugo").alias("dia"))
-             .agg(_sum0(grouped_decimal_number("quantidade_refugada")).alias("scrap_quantity")))
+             .agg(_quantity_sum("quantidade_refugada").alias("scrap_quantity")))
     cons = feed_rows(wh["consumption_feed"], "consumption").where(F.col("data").isNotNull())
     by_nk = plant_of.where(F.col("natural_key").isNotNull()).select(
         F.col("natural_key").cast("string").alias("unidade_producao_id"), "plant")
