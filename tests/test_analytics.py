@@ -97,3 +97,22 @@ def test_prompt_batches_round_trip(wh):
     assert sorted(map(norm, decoded)) == sorted(map(norm, expected))
     ordered = [tuple(d.get(c) for c in reports.REPORT_COLUMNS) for d in decoded]
     assert ordered == sorted(ordered, key=lambda t: tuple((v is not None, v or "") for v in t))
+
+
+def test_cycle_time_quantiles_rank_error(wh):
+    approx = {r.microtempo_nome: r for r in feeds.approx_cycle_time_quantiles(wh).collect()}
+    exact = {}
+    for r in feeds.step_durations(wh).collect():
+        exact.setdefault(r.microtempo_nome, []).append(r.seconds)
+    assert set(approx) == set(exact)
+    for name, values in exact.items():
+        values.sort()
+        n = len(values)
+        row = approx[name]
+        assert row.n_steps == n
+        for q, got in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert got in values
+            lo = values.index(got) + 1
+            hi = n - values[::-1].index(got)
+            tol = max(1, 0.01 * n)
+            assert lo - tol <= q * n <= hi + tol
