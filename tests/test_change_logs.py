@@ -140,3 +140,29 @@ def test_schema_drift_both_directions(spark):
                                                "column_catalog": catalog}))
     got = sorted(tuple(r) for r in schema_drift_report(wh).collect())
     assert got == [("dw_shift", "journey", "never_sent"), ("dw_shift", "nickname", "not_in_catalog")]
+
+
+def test_scrap_forecast_tracks_final_totals(spark):
+    import datetime as dt
+
+    from plantstar.plans.models import scrap_forecast_by_order
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 0)
+    postings = []
+    # Made-up orders: one every 12 hours, each posting 1 piece of scrap every hour for 10 hours.
+    for i in range(60):
+        start = t0 + dt.timedelta(hours=12 * i)
+        for h in range(10):
+            postings.append({"data_apontamento": (start + dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S"),
+                             "refugo_quantidade": "1", "nr_ordem_producao": f"O{i:03d}", "codigo_refugo": "R01",
+                             "codigo_unidade_producao": "MQ1", "codigo_operador": "001", "id_op_apontamento": i})
+    as_of = t0 + dt.timedelta(hours=12 * 59 + 3, minutes=30)
+    folder = write_tables(spark, {
+        "scrap_feed": log(spark, "mes.shopfloor.refugos", postings),
+        "reading_feed": log(spark, "mes.shopfloor.atributo_processo", []),
+        "queue_changes": log(spark, "mes.plantdb.dbo.dw_integration_queue", [])})
+    rows = {r.nr_producao: r for r in scrap_forecast_by_order(Warehouse(spark, folder), as_of).collect()}
+    running = rows["O059"]
+    assert running.scrap_so_far == 4 and running.actual_final_scrap == 10
+    assert abs(running.forecast_final_scrap - 10) < 2
+    finished = [r for k, r in rows.items() if k != "O059"]
+    assert all(abs(r.forecast_final_scrap - r.scrap_so_far) < 1e-9 for r in finished)
