@@ -1,7 +1,6 @@
 """Approximate and statistical jobs checked against exact computations on real tables."""
 
 import json
-import os
 
 import numpy as np
 import pytest

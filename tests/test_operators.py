@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from plantstar.operators.hierarchy import parent_chains
 from plantstar.operators.keys import assign_surrogate_keys, rank_codes
