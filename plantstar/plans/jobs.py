@@ -331,3 +331,7 @@ def scrap_forecast_by_order(spark, folder):
 
 def warehouse_refresh(spark, folder):
     return warehouse.refresh_warehouse(spark, folder, run_dir(spark, "warehouse"))
+
+
+def order_lead_times(spark, folder):
+    return documents.order_lead_times(_wh(spark, folder))

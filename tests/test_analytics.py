@@ -115,3 +115,34 @@ def test_cycle_time_quantiles_rank_error(wh):
             hi = n - values[::-1].index(got)
             tol = max(1, 0.01 * n)
             assert lo - tol <= q * n <= hi + tol
+
+
+def test_order_lead_times_from_their_parts(wh):
+    import datetime as dt
+
+    from plantstar.plans import documents
+    got = {r.nr_producao: r for r in documents.order_lead_times(wh).collect()}
+    docs = documents.flatten_order_payload(wh["queue_changes"], with_version=True).collect()
+    best = {}
+    for d in docs:
+        if d.numeroOrdem is None:
+            continue
+        rank = (d.commit_lsn, d.event_serial_no, d.kafka_offset, d.order_pos)
+        if d.numeroOrdem not in best or rank > best[d.numeroOrdem][0]:
+            best[d.numeroOrdem] = (rank, d)
+    activity = {r.nr_producao: r for r in feeds.order_activity_summary(wh).collect()}
+    assert set(got) == set(best)
+
+    def as_date(s):
+        try:
+            return dt.date.fromisoformat(s)
+        except (TypeError, ValueError):
+            return None
+
+    for nr, (_, d) in best.items():
+        r, a = got[nr], activity.get(nr)
+        assert r.planned_start == as_date(d.inicio) and r.planned_end == as_date(d.fim)
+        last = a.last_event if a else None
+        assert r.last_event == last
+        expected_late = None if last is None or r.planned_end is None else last.date() > r.planned_end
+        assert r.late == expected_late
