@@ -18,7 +18,9 @@ DIMENSIONS = [
     ("load_dim_cycle_step", "cycle_step"), ("load_dim_attribute", "attribute"),
     ("load_dim_raw_material", "raw_material"), ("load_dim_product", "product"),
 ]
-FACTS = [("fact_stops", X.fact_stops), ("fact_scrap", X.fact_scrap), ("fact_production", X.fact_production)]
+#: Fact jobs in load order: (table name, build, date key the table is partitioned by).
+FACTS = [("fact_stops", X.fact_stops, "fk_data_parada_inicio"), ("fact_scrap", X.fact_scrap, None),
+         ("fact_production", X.fact_production, "fk_data_inicio")]
 
 
 def refresh_warehouse(spark: SparkSession, folder: str, target: str, run_id: str | None = None) -> DataFrame:
@@ -37,7 +39,6 @@ def refresh_warehouse(spark: SparkSession, folder: str, target: str, run_id: str
         wh.use_dim(dim, read_current(spark, target, table))
         if dim == "product":
             export_csv(wh.dim(dim), f"{target}/exports/dim_product_csv")
-    for table, build in FACTS:
-        fact = build(wh)
-        counts.append((table, write_snapshot(fact, target, table, run_id)))
+    for table, build, date_key in FACTS:
+        counts.append((table, write_snapshot(build(wh), target, table, run_id, partition_by=date_key)))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")

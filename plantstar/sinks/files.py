@@ -12,10 +12,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_snapshot(df: DataFrame, target: str, table: str, run_id: str) -> int:
-    """Write a new snapshot of ``table`` and return its row count (observed during the write)."""
+def write_snapshot(df: DataFrame, target: str, table: str, run_id: str, partition_by: str | None = None) -> int:
+    """Write a new snapshot of ``table`` and return its row count (observed during the write).
+
+    With ``partition_by`` (a fact's date key) each value gets its own folder,
+    so readers of a date range prune the rest; rows are sorted by it within
+    each task so a task keeps one file open at a time.
+    """
     obs = Observation(f"{table}-{run_id}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(f"{target}/{table}/snapshot={run_id}")
+    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = (out.sortWithinPartitions(partition_by).write.partitionBy(partition_by) if partition_by
+              else out.write)
+    writer.mode("error").parquet(f"{target}/{table}/snapshot={run_id}")
     return int(obs.get.get("rows", 0))
 
 

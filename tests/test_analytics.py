@@ -146,3 +146,16 @@ def test_order_lead_times_from_their_parts(wh):
         assert r.last_event == last
         expected_late = None if last is None or r.planned_end is None else last.date() > r.planned_end
         assert r.late == expected_late
+
+
+def test_warehouse_refresh_counts_are_stable(spark, sf001):
+    from plantstar.plans import facts
+    from plantstar.plans.warehouse import refresh_warehouse
+    from plantstar.session import run_dir
+    target = run_dir(spark, "refresh-test")
+    first = dict(tuple(r) for r in refresh_warehouse(spark, sf001, target, "r1").collect())
+    second = dict(tuple(r) for r in refresh_warehouse(spark, sf001, target, "r2").collect())
+    assert first == second
+    assert first["fact_stops"] == facts.fact_stops(Warehouse(spark, sf001)).count()
+    written = spark.read.parquet(f"{target}/fact_stops/snapshot=r2")
+    assert "fk_data_parada_inicio" in written.columns and written.count() == first["fact_stops"]
