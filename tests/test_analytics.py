@@ -159,3 +159,13 @@ def test_warehouse_refresh_counts_are_stable(spark, sf001):
     assert first["fact_stops"] == facts.fact_stops(Warehouse(spark, sf001)).count()
     written = spark.read.parquet(f"{target}/fact_stops/snapshot=r2")
     assert "fk_data_parada_inicio" in written.columns and written.count() == first["fact_stops"]
+
+
+def test_staging_lands_every_message_of_each_topic(spark, wh):
+    from plantstar.plans.cdc_jobs import stage_cdc_topics
+    staged = {r.topic: r for r in stage_cdc_topics(wh).collect()}
+    logs = wh["plant_changes"].unionByName(wh["queue_changes"])
+    counts = {r[0]: r[1] for r in logs.select("topic", "kafka_partition", "kafka_offset").distinct()
+              .groupBy("topic").count().collect()}
+    assert staged and all(counts[t] == r.n_rows for t, r in staged.items())
+    assert staged["mes.plantdb.dbo.ftp_rg"].n_columns > 500
