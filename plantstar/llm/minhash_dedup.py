@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from plantstar.llm.components import connected_components
 from plantstar.llm.hashing import constants, shingle_sets
+from plantstar.llm.tables import sent_if_small
 from plantstar.session import materialize
 
 SHINGLE_WORDS = 5
@@ -40,8 +41,6 @@ MIN_MATCHES = 35
 #: Documents and shingles compared in one block; larger groups are split.
 BLOCK_DOCS = 200
 BLOCK_SHINGLES = 1_000_000
-#: Document ids up to this many are sent to the readers of the texts (16 bytes each); more are joined by shuffle.
-BROADCAST_IDS = 2_000_000
 
 _A, _B = constants(COORDINATES, 21), constants(COORDINATES, 22)
 _SLOT = np.arange(COORDINATES, dtype=np.uint64)
@@ -162,6 +161,20 @@ def near_duplicates(docs: DataFrame, spark: SparkSession) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def drop_duplicates(docs: DataFrame, found: DataFrame, spark: SparkSession) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps; of rows that share a kept doc_id, one stays."""
+    found = materialize(found.where("doc_id is not null").groupBy("doc_id")
+                        .agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1 or not kept"),
+                        spark, "duplicates")
+    out = docs.join(sent_if_small(found.select(F.col("doc_id").alias("__id"))),
+                    docs["doc_id"].cast("long") == F.col("__id"), "left_anti")
+    repeated = found.where("kept").select(F.col("doc_id").alias("__id"))
+    if repeated.isEmpty():
+        return out
+    return out.union(docs.join(sent_if_small(repeated), docs["doc_id"].cast("long") == F.col("__id"), "left_semi")
+                     .dropDuplicates(["doc_id"]))
+
+
 def _loose_groups(signed: DataFrame, spark: SparkSession) -> DataFrame:
     """``doc_id, grp`` of the sets that share one of their rarest signature coordinates with another set."""
     posted = signed.select("doc_id", F.explode("signature").alias("token"))
@@ -193,8 +206,7 @@ def _confirmed_links(source: DataFrame, grouped: DataFrame, spark: SparkSession)
     rows = dealt.count()
     if not rows:
         return spark.createDataFrame([], "a long, b long")
-    wanted = F.broadcast(dealt) if rows <= BROADCAST_IDS else dealt
-    sets = materialize(source.join(wanted, "doc_id").select("doc_id", "grp", "chunk", "chunks", "text").mapInArrow(
+    sets = materialize(source.join(sent_if_small(dealt), "doc_id").select("doc_id", "grp", "chunk", "chunks", "text").mapInArrow(
         _pack_sets, "doc_id long, grp long, chunk long, chunks long, items binary"), spark, "sets")
     single = sets.select("doc_id", "grp", "chunk", F.lit(0).cast("long").alias("other"),
                          F.col("doc_id").alias("cluster"), F.lit(True).alias("query"), "items",

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstar.llm import toxicity
+from plantstar.llm import mixing, secrets, toxicity
+from plantstar.llm.decontamination import find_leaks
+from plantstar.llm.licenses import find_licenses
 from plantstar.llm.minhash_dedup import near_duplicates
 from plantstar.llm.token_counts import count_tokens
+from plantstar.session import materialize
 
 #: Texts with more tokens do not fit the training context.
 CONTEXT_TOKENS = 2048
@@ -38,3 +41,45 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = count_tokens(_table(spark, folder, "documents"),
                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document and tell live-looking ones from examples that many sources copied."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"), spark)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *(count(kind) for kind, *_ in secrets.PATTERNS),
+        F.sha2(secrets.spans_text(F.col("base")), 256).alias("base_sha256"),
+        secrets.spans_text(F.array_sort(F.concat("base", "owned"))).alias("spans"), "n_live", "n_copied")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Find license phrases and copied license notices in every document."""
+    found = find_licenses(_table(spark, folder, "documents"), spark)
+
+    def labels(*lists: str) -> Column:
+        every = F.concat(*(F.transform(c, lambda p: p["label"]) for c in lists))
+        return F.array_join(F.array_sort(F.array_distinct(every)), ",")
+
+    starts = F.transform("places", lambda p: p["start"])
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("places").alias("base_labels"),
+        labels("places", "notices").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(
+            F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0))).alias("score"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the documents that hold benchmark items, copied or re-parameterised."""
+    found = find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), spark)
+    return found.drop("text_key")
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample half of the corpus so that sources, languages and topics come closer to even shares."""
+    described = materialize(mixing.describe(_table(spark, folder, "documents")), spark, "described")
+    return mixing.sample(described, mixing.mixture(described, spark)).drop("draw")

@@ -126,10 +126,10 @@ def train(docs: DataFrame, labels: DataFrame, spark: SparkSession) -> ToxicityMo
     return ToxicityModel(features, weights * ratios, intercept)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` (``doc_id, text`` and more) with ``toxicity`` from 0 to 1; null and empty texts get the model's
-    score of a text without features. Every column of ``docs`` stays, but for one already named ``toxicity``."""
-    docs = docs.drop("toxicity")
+def score(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` (``text`` and more) with a new ``column`` from 0 (clean) to 1 (toxic).
+
+    Null and empty texts get the model's score of a text without features."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << FEATURE_BITS, np.float32)
@@ -151,9 +151,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             margin = np.concatenate(margins) if margins else np.zeros(0)
             scores = 1 / (1 + np.exp(-np.clip(margin + model.intercept, -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             names=[*batch.schema.names, "toxicity"])
+                                             names=[*batch.schema.names, column])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
 
 
 def in_fold(column: str) -> F.Column:
