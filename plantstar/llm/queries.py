@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstar.llm import mixing, secrets, toxicity
+from plantstar.llm import lm_scoring, mixing, secrets, toxicity
 from plantstar.llm.decontamination import find_leaks
 from plantstar.llm.licenses import find_licenses
 from plantstar.llm.minhash_dedup import near_duplicates
+from plantstar.llm.page_text import extract_text
 from plantstar.llm.token_counts import count_tokens
+from plantstar.llm.vector_dedup import near_duplicate_vectors
 from plantstar.session import materialize
 
 #: Texts with more tokens do not fit the training context.
@@ -83,3 +85,20 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Sample half of the corpus so that sources, languages and topics come closer to even shares."""
     described = materialize(mixing.describe(_table(spark, folder, "documents")), spark, "described")
     return mixing.sample(described, mixing.mixture(described, spark)).drop("draw")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extract_text(_table(spark, folder, "pages"), spark)
+
+
+def quality_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by how much more it reads like documents labelled good than like the rest."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    good = labels.where((F.col("quality") == 1) & ~toxicity.in_fold("doc_id"))
+    return lm_scoring.score(docs, lm_scoring.train(docs, good, spark), spark)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings with a cosine of 0.9 or more and mark the one to keep."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), spark)
