@@ -20,7 +20,7 @@ MARGINS = ("source", "lang", "topic")
 POWERS = {"source": 0.8, "lang": 0.7, "topic": 0.8}
 #: Share of all tokens that the sample should hold.
 SAMPLE_SHARE = 0.5
-TOLERANCE, MAX_ROUNDS = 0.01, 12
+TOLERANCE, MAX_ROUNDS = 0.01, 50
 SEED = 20240601
 
 #: Topics by what a text holds; the first pattern that matches counts, and the rest is prose.
@@ -52,39 +52,35 @@ def group_columns(topic: Column) -> list[Column]:
     return [*(F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in ("source", "lang")), topic.alias("topic")]
 
 
-def targets(cells: DataFrame, powers: dict[str, float] = POWERS, share: float = SAMPLE_SHARE) -> dict[str, DataFrame]:
-    """Per margin the tokens (``target``) that each of its groups should give to the sample."""
-    total = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0.0))).first()[0]
-    found = {}
+def with_targets(cells: DataFrame, powers: dict[str, float] = POWERS, share: float = SAMPLE_SHARE) -> DataFrame:
+    """``cells`` with the tokens (``goal_<margin>``) that each group of each margin should give to the sample."""
+    total = F.lit(cells.agg(F.coalesce(F.sum("tokens"), F.lit(0.0))).first()[0] * share)
     for margin in MARGINS:
-        sums = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(powers[margin])).alias("part"))
-        scale = sums.agg(F.coalesce(F.sum("part"), F.lit(0.0))).first()[0] or 1.0
-        found[margin] = sums.select(margin, (F.col("part") / scale * total * share).alias("target"))
-    return found
+        sums = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(powers[margin])).alias(f"goal_{margin}"))
+        scale = sums.agg(F.sum(f"goal_{margin}")).first()[0] or 1.0
+        cells = cells.join(sums.withColumn(f"goal_{margin}", F.col(f"goal_{margin}") / scale * total), margin)
+    return cells
 
 
-def rake(cells: DataFrame, wanted: dict[str, DataFrame], spark: SparkSession) -> DataFrame:
-    """Fit ``cells`` (the margins and ``tokens``) to the targets; adds ``weight`` (tokens to sample) and ``rate``.
+def rake(cells: DataFrame, spark: SparkSession) -> DataFrame:
+    """Fit ``cells`` (the margins, ``tokens`` and goals) to the goals; adds ``weight`` (tokens to sample) and ``rate``.
 
-    Ends when every group is within TOLERANCE of its target, or after MAX_ROUNDS where the cells' own
-    sizes make the targets unreachable.
+    Ends when every group is within TOLERANCE of its goal, or when a round brings the farthest one hardly
+    closer: then the cells' own sizes put some goals out of reach.
     """
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
-    wanted = {m: materialize(t, spark, "targets") for m, t in wanted.items()}
+    fitted, last = cells.withColumn("weight", F.col("tokens").cast("double")), float("inf")
     for _ in range(MAX_ROUNDS):
-        off = F.lit(0.0)
+        fitted = fitted.withColumn("off", F.lit(0.0))
         for margin in MARGINS:
-            sums = fitted.groupBy(margin).agg(F.sum("weight").alias("now")).join(wanted[margin], margin)
-            step = F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(1.0)
-            fitted = fitted.join(sums.select(margin, step.alias("step")), margin)
-            off = F.greatest(off, F.abs(F.col("step") - 1))
-            fitted = fitted.select(*MARGINS, "tokens", F.least("tokens", F.col("weight") * F.col("step")).alias("weight"),
-                                   off.alias("off"))
-            off = F.col("off")
+            step = F.when(F.col("now") > 0, F.col(f"goal_{margin}") / F.col("now")).otherwise(1.0)
+            fitted = (fitted.join(fitted.groupBy(margin).agg(F.sum("weight").alias("now")), margin)
+                      .withColumns({"weight": F.least("tokens", F.col("weight") * step),
+                                    "off": F.greatest("off", F.abs(step - 1))}).drop("now"))
         fitted = materialize(fitted, spark, "mixture")
-        if (fitted.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
+        off = fitted.agg(F.max("off")).first()[0] or 0.0
+        if off <= TOLERANCE or off > 0.9 * last:
             break
-        fitted = fitted.drop("off")
+        last = off
     return fitted.select(*MARGINS, "tokens", "weight",
                          F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(1.0).alias("rate"))
 
@@ -92,7 +88,7 @@ def rake(cells: DataFrame, wanted: dict[str, DataFrame], spark: SparkSession) ->
 def mixture(described: DataFrame, spark: SparkSession) -> DataFrame:
     """Sampling rate of each (source, language, topic) of documents given by ``describe``."""
     cells = materialize(described.groupBy(*MARGINS).agg(F.sum("n_tokens").cast("double").alias("tokens")), spark, "cells")
-    return rake(cells, targets(cells), spark)
+    return rake(materialize(with_targets(cells), spark, "goals"), spark)
 
 
 def sample(described: DataFrame, rates: DataFrame) -> DataFrame:

@@ -26,9 +26,8 @@ NGRAMS = (4, 5)
 FEATURE_BITS = 20
 #: At most this many labelled texts are used for learning (those with the smallest hash of their id).
 SAMPLE_ROWS = 30_000
-#: A feature counts if this many sampled texts hold it and its ratio is this far from even.
-MIN_TEXTS = 4
-MIN_RATIO = 1.5
+#: A feature counts if its log-count ratio is this far from even, and this many of its standard errors.
+MIN_RATIO, MIN_ERRORS = 1.5, 3.0
 
 _FACTOR = constants(max(NGRAMS), 31)
 
@@ -103,10 +102,11 @@ def train(docs: DataFrame, labels: DataFrame, spark: SparkSession) -> ToxicityMo
     toxic, clean = totals["t"], totals["n"] - totals["t"]
     if not toxic or not clean:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if toxic else -30.0)
-    ratio = F.log(((F.col("t") + 0.5) / (toxic + 1)) / ((F.col("n") - F.col("t") + 0.5) / (clean + 1)))
+    in_toxic, in_clean = F.col("t") + 0.5, F.col("n") - F.col("t") + 0.5
+    ratio, error = F.log(in_toxic / (toxic + 1) / (in_clean / (clean + 1))), F.sqrt(1 / in_toxic + 1 / in_clean)
     chosen = (held.select("toxic", F.explode("features").alias("feature"))
               .groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("t"))
-              .where(F.col("n") >= MIN_TEXTS).withColumn("ratio", ratio).where(F.abs("ratio") >= MIN_RATIO))
+              .where(F.abs(ratio) >= F.greatest(F.lit(MIN_RATIO), MIN_ERRORS * error)).withColumn("ratio", ratio))
     # At most 2 ** FEATURE_BITS rows of two numbers.
     table = chosen.select("feature", "ratio").orderBy("feature").toPandas()
     features, ratios = table["feature"].to_numpy(np.int64), table["ratio"].to_numpy(float)
