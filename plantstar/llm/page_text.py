@@ -63,11 +63,11 @@ class _Element:
     parts: list[int] = field(default_factory=list)
 
 
-def _read(source: str) -> tuple[list[_Element], list[tuple[str, list[_Element]]]]:
-    """All elements, and the text runs in page order with the elements around them (separators have none)."""
+def _read(source: str) -> tuple[list[_Element], list[tuple[str, list[_Element] | None]]]:
+    """All elements, and the text runs in page order with the elements around them (None for separators)."""
     done: list[_Element] = []
     stack: list[_Element] = []
-    runs: list[tuple[str, list[_Element]]] = []
+    runs: list[tuple[str, list[_Element] | None]] = []
 
     def close(down_to: int, at: int) -> None:
         while len(stack) > down_to:
@@ -90,7 +90,7 @@ def _read(source: str) -> tuple[list[_Element], list[tuple[str, list[_Element]]]
             continue
         tag = m[3].lower()
         if tag not in _INLINE:
-            runs.append((" ", []))
+            runs.append((" ", None))
         if m[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i].tag == tag:
@@ -122,10 +122,10 @@ def _hash(source: str, e: _Element) -> int:
 
 
 def _candidates(source: str, elements: list[_Element], runs: list) -> list[tuple[_Element, int]]:
-    """Elements that may belong to a template, with their hashes."""
+    """Blocks that may belong to a template, with their hashes."""
     total = sum(len(t.strip()) for t, _ in runs)
     return [(e, _hash(source, e)) for e in elements
-            if e.tag not in ("html", "head", "body") and e.size <= MAX_TEXT_SHARE * total
+            if e.tag not in _INLINE and e.tag not in ("html", "head", "body") and e.size <= MAX_TEXT_SHARE * total
             and not (e.main and (e.tag in _TEXT or e.tag in _MAIN))]
 
 
@@ -139,8 +139,8 @@ def main_text(source: str | None, templates: set[int]) -> str:
             if value in templates:
                 e.skip = True
     has_main = any(e.tag in _MAIN and not e.skip and e.size for e in elements)
-    kept = [t for t, around in runs if not around or not (
-        any(e.skip for e in around) or (has_main and not around[-1].main))]
+    kept = [t for t, around in runs if around is None or not (
+        any(e.skip for e in around) or (has_main and not (around and around[-1].main)))]
     return " ".join("".join(kept).split())
 
 
@@ -152,7 +152,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             source = source or ""
             elements, runs = _read(source)
             found.append(sorted({h for _, h in _candidates(source, elements, runs)}))
-            content = "".join(t for t, around in runs if around and not any(e.skip for e in around))
+            content = "".join(t for t, around in runs if around is not None and not any(e.skip for e in around))
             contents.append(xxhash.xxh3_64_intdigest(content.encode("utf-8", "surrogatepass")) - (1 << 63))
         yield pa.RecordBatch.from_arrays(
             [batch.column("host"), batch.column("page"), pa.array(contents, pa.int64()),
