@@ -73,6 +73,6 @@ def elapsed_seconds(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / 1e6
 
 
-def plant_to_utc(c) -> Column:
-    """Plant wall clock (``timestamp_ntz``) → the UTC instant as ``timestamp_ntz``."""
-    return _col(c) + F.expr(f"INTERVAL {PLANT_UTC_OFFSET_HOURS} HOURS")
+def plant_time(value: _dt.datetime) -> Column:
+    """A plant-clock constant; unlike a timestamp literal it doesn't depend on the session's time zone."""
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def parent_chains(units: DataFrame, code_col: str = "codigo", node_col: str = "natural_key",
-                  parent_col: str = "unidade_pai", max_rounds: int = 64) -> DataFrame:
+                  parent_col: str = "unidade_pai") -> DataFrame:
     """Follow each unit's parents up to its root, one join per level.
 
     Output per unit: ``codigo, root_codigo, depth, path`` (codes root → unit
@@ -29,7 +29,7 @@ def parent_chains(units: DataFrame, code_col: str = "codigo", node_col: str = "n
         F.lit(0).alias("depth"),
     )
     done_parts = []
-    for _ in range(max_rounds):
+    while True:  # ends: an open chain grows by a unit it does not hold yet
         open_ = state.where(F.col("_next").isNotNull())
         closed = state.where(F.col("_next").isNull()).select(
             "codigo", "depth", "_path", F.lit(False).alias("broken"), F.lit(False).alias("cycle"))

@@ -66,7 +66,3 @@ def build_calendar(spark: SparkSession, first: _dt.date = CALENDAR_FIRST, last:
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("DATA"))
     key = (F.year("DATA") * 10000 + F.month("DATA") * 100 + F.dayofmonth("DATA")).cast("bigint")
     return days.select(key.alias("sk_calendario"), "DATA")
-
-
-def lit_or_col(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantstar.functions.documents import decoded_orders, explode_components, explode_orders
+from plantstar.functions.documents import (decode_base64_text, decoded_orders, explode_components, explode_orders,
+                                           parse_order_array)
 from plantstar.functions.text import (classify_by_pattern, counts_against_oee, employee_status, fold_description,
                                       prefix_label, trailing_digits)
 from plantstar.operators.keys import key_members
@@ -161,8 +162,14 @@ def queue_rows(queue_changes: DataFrame) -> DataFrame:
 
 
 def queue_rejects(queue_changes: DataFrame) -> DataFrame:
-    """Queue rows whose payload is NULL, not base64, not UTF-8 or not a JSON array."""
-    return queue_rows(queue_changes).where(F.col("orders").isNull()).select("id", *VERSION_ORDER)
+    """Queue rows whose document cannot be read, with the first reason, so that the sender can repeat them."""
+    live = live_members(queue_changes, "dw_integration_queue").select(F.col("id").alias("queue_id"), "after.*")
+    raw = F.try_to_binary(F.regexp_replace("data", r"\s+", ""), F.lit("base64"))
+    text = decode_base64_text("data")
+    reason = (F.when(F.col("data").isNull(), "null_data").when(raw.isNull(), "bad_base64")
+              .when(text.isNull(), "bad_utf8").when(parse_order_array(text).isNull(), "not_an_array"))
+    return (live.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("queue_id", "reason", "unique_key", "status", "date_insert"))
 
 
 def queue_components(queue_changes: DataFrame) -> DataFrame:

@@ -119,44 +119,6 @@ def loaded_stop_events(wh: Warehouse) -> DataFrame:
             .distinct())
 
 
-def stops_rejoined_by_order(wh: Warehouse) -> DataFrame:
-    """The stop fact assembled by rejoining each lookup on the order number.
-
-    Per order, resolved units, reasons, start and end dates and clock texts are
-    taken independently and paired, so an order with several stops gives every
-    combination (an order with n stops can give up to n⁶ rows). Use it only on
-    bounded input, to compare with loads made that way; the regular stop fact
-    has one row per stop.
-    """
-    ev = stops_checked(wh).where(F.col("is_object") & F.col("ordem_producao").isNotNull())
-    o = "ordem_producao"
-    units = ev.where(F.col("sk_unidade_producao").isNotNull()).select(o, "sk_unidade_producao").distinct()
-    reasons = ev.where(F.col("sk_parada").isNotNull()).select(o, "sk_parada", "parada_codigo", "oee_sn").distinct()
-    starts = ev.where(F.col("fk_data_parada_inicio").isNotNull()).select(o, "fk_data_parada_inicio").distinct()
-    ends = ev.where(F.col("fk_data_parada_fim").isNotNull()).select(o, "fk_data_parada_fim").distinct()
-    hs = ev.select(o, clock_text("data_inicio").alias("hora_inicio_parada")).distinct()
-    he = ev.select(o, clock_text("data_fim").alias("hora_fim_parada")).distinct()
-    rows = units.join(reasons, o).join(starts, o).join(ends, o).join(hs, o).join(he, o)
-    start_date = F.to_date(F.col("fk_data_parada_inicio").cast("string"), "yyyyMMdd")
-    end_date = F.to_date(F.col("fk_data_parada_fim").cast("string"), "yyyyMMdd")
-
-    def clock_seconds(c: Column) -> Column:
-        p = F.split(c, ":")
-        return p[0].cast("int") * 3600 + p[1].cast("int") * 60 + p[2].cast("int")
-
-    same_day = start_date == end_date
-    d = F.when(same_day, (clock_seconds(F.col("hora_fim_parada")) - clock_seconds(F.col("hora_inicio_parada")))
-               / 60.0).otherwise(F.datediff(end_date, start_date) * 1440.0)
-    d = F.when(F.col("hora_inicio_parada").isNotNull() & F.col("hora_fim_parada").isNotNull(), d)
-    return rows.select(
-        F.col("sk_unidade_producao").alias("fk_unidade_producao"), "fk_data_parada_inicio", "fk_data_parada_fim",
-        F.col("sk_parada").alias("fk_parada_producao"), F.col(o).alias("nr_producao"),
-        "hora_inicio_parada", "hora_fim_parada",
-        F.when(F.col("parada_codigo") == UNSCHEDULED_STOP_CODE, d).cast("double").alias("tempo_sem_programacao"),
-        F.when(~same_day | (F.col("oee_sn") == "N"), d).cast("double").alias("tempo_perdido"),
-    ).distinct()
-
-
 # Scrap -----------------------------------------------------------------------
 
 def scrap_checked(wh: Warehouse, feed: DataFrame | None = None) -> DataFrame:
@@ -170,11 +132,11 @@ def scrap_checked(wh: Warehouse, feed: DataFrame | None = None) -> DataFrame:
     reject = first_failure([
         ("bad_message", ~F.col("is_object")),
         ("null_order", F.col("nr_ordem_producao").isNull()),
-        ("bad_time", F.col("data_apontamento").isNull()),
-        ("outside_calendar", F.col("fk_data_refugo").isNull()),
-        ("unknown_operator", F.col("sk_colaborador").isNull()),
+        ("bad_date", F.col("data_apontamento").isNull()),
+        ("unknown_employee", F.col("sk_colaborador").isNull()),
         ("unknown_unit", F.col("sk_unidade_producao").isNull()),
-        ("unknown_reason", F.col("sk_refugo").isNull()),
+        ("unknown_scrap_reason", F.col("sk_refugo").isNull()),
+        ("outside_calendar", F.col("fk_data_refugo").isNull()),
     ])
     return ev.withColumn("reject", reject)
 
@@ -196,9 +158,10 @@ def fact_scrap(wh: Warehouse) -> DataFrame:
 
 
 def scrap_rejects(wh: Warehouse) -> DataFrame:
+    """Scrap postings that the fact cannot load, with the first check they fail."""
     return scrap_checked(wh).where(F.col("reject").isNotNull()).select(
         "kafka_partition", "kafka_offset", F.col("reject").alias("reason"), "nr_ordem_producao",
-        "codigo_operador", "codigo_unidade_producao", "codigo_refugo")
+        "codigo_operador", "codigo_unidade_producao", "codigo_refugo", "refugo_quantidade")
 
 
 # Production ------------------------------------------------------------------

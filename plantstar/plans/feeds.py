@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstar.functions.text import decimal_comma_number
-from plantstar.functions.timefmt import PLANT_UTC_OFFSET_HOURS, elapsed_seconds
+from plantstar.functions.timefmt import PLANT_UTC_OFFSET_HOURS, elapsed_seconds, plant_time
 from plantstar.plans.context import Warehouse
 from plantstar.session import materialize
 from plantstar.sources.messages import feed_rows, parse_feed, unique_positions
@@ -103,7 +103,7 @@ TREND_ORIGIN = _dt.datetime(2024, 1, 1)
 def reading_trend_fit(wh: Warehouse, origin: _dt.datetime = TREND_ORIGIN) -> DataFrame:
     """Least-squares line of each machine's readings per attribute over time (x in days)."""
     r = readings(wh).where(F.col("valor_num").isNotNull() & F.col("data_atributo").isNotNull())
-    x = F.timestamp_diff("MICROSECOND", F.lit(origin).cast("timestamp_ntz"), F.col("data_atributo")) / 86400e6
+    x = F.timestamp_diff("MICROSECOND", plant_time(origin), F.col("data_atributo")) / 86400e6
     pts = r.select("codigo_unidade_producao", "atributo_codigo", x.alias("x"), F.col("valor_num").alias("y"))
     g = pts.groupBy("codigo_unidade_producao", "atributo_codigo").agg(
         F.count(F.lit(1)).alias("n"), F.regr_slope("y", "x").alias("_slope"),
@@ -184,7 +184,7 @@ EVENT_TIME_FIELDS = {
 
 
 def _epoch_micros_ntz(c: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), c)
+    return F.timestamp_diff("MICROSECOND", plant_time(_dt.datetime(1970, 1, 1)), c)
 
 
 def late_arrivals(wh: Warehouse, threshold_seconds: float = 3600.0) -> DataFrame:

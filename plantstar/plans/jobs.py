@@ -7,12 +7,13 @@ each returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plantstar.operators.keys import build_calendar as _calendar
 from plantstar.plans import cdc_jobs, documents, facts, feeds, merge_jobs, models, reports, warehouse
 from plantstar.plans import dimensions as dims
 from plantstar.plans.context import Warehouse
 from plantstar.session import run_dir
+from plantstar.sinks.files import read_current, write_snapshot
 from plantstar.sources import catalog
 from plantstar.streaming import jobs as streaming
 
@@ -21,64 +22,76 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
-# Dimensions
-def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return _calendar(spark)
+def _stored(spark: SparkSession, rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as a snapshot of ``table`` in a new folder for this run, and return them as written."""
+    target = run_dir(spark, "tables")
+    write_snapshot(rows, target, table, "1", partition_by)
+    written = read_current(spark, target, table)
+    return written.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema.fields))
 
 
+# Dimensions
 def load_dim_employee(spark, folder):
     wh = _wh(spark, folder)
-    return dims.load_dim_employee(wh["plant_changes"], wh["employee_dim"])
+    return _stored(spark, dims.load_dim_employee(wh["plant_changes"], wh["employee_dim"]), "load_dim_employee")
 
 
 def load_dim_shift(spark, folder):
-    return dims.load_dim_shift(_wh(spark, folder)["plant_changes"])
+    return _stored(spark, dims.load_dim_shift(_wh(spark, folder)["plant_changes"]), "load_dim_shift")
 
 
 def load_dim_production_unit(spark, folder):
-    return dims.load_dim_production_unit(_wh(spark, folder)["plant_changes"])
+    return _stored(spark, dims.load_dim_production_unit(_wh(spark, folder)["plant_changes"]), "load_dim_production_unit")
 
 
 def load_dim_scrap_reason(spark, folder):
-    return dims.load_dim_scrap_reason(_wh(spark, folder)["plant_changes"])
+    return _stored(spark, dims.load_dim_scrap_reason(_wh(spark, folder)["plant_changes"]), "load_dim_scrap_reason")
 
 
 def load_dim_stop_reason(spark, folder):
-    return dims.load_dim_stop_reason(_wh(spark, folder)["plant_changes"])
+    return _stored(spark, dims.load_dim_stop_reason(_wh(spark, folder)["plant_changes"]), "load_dim_stop_reason")
 
 
 def load_dim_cycle_step(spark, folder):
-    return dims.load_dim_cycle_step(_wh(spark, folder)["plant_changes"])
+    return _stored(spark, dims.load_dim_cycle_step(_wh(spark, folder)["plant_changes"]), "load_dim_cycle_step")
 
 
 def load_dim_attribute(spark, folder):
-    return dims.load_dim_attribute(_wh(spark, folder)["plant_changes"])
+    return _stored(spark, dims.load_dim_attribute(_wh(spark, folder)["plant_changes"]), "load_dim_attribute")
 
 
 def load_dim_raw_material(spark, folder):
-    return dims.load_dim_raw_material(_wh(spark, folder)["queue_changes"])
+    return _stored(spark, dims.load_dim_raw_material(_wh(spark, folder)["queue_changes"]), "load_dim_raw_material")
 
 
 def load_dim_product(spark, folder):
     wh = _wh(spark, folder)
-    return dims.load_dim_product(wh["queue_changes"], wh["plant_changes"])
+    return _stored(spark, dims.load_dim_product(wh["queue_changes"], wh["plant_changes"]), "load_dim_product")
 
 
 # Facts and rejects
 def fact_stops(spark, folder):
-    return facts.fact_stops(_wh(spark, folder))
+    return _stored(spark, facts.fact_stops(_wh(spark, folder)), "fact_stops", "fk_data_parada_inicio")
 
 
 def stop_rejects(spark, folder):
-    return facts.stop_rejects(_wh(spark, folder))
+    return _stored(spark, facts.stop_rejects(_wh(spark, folder)), "stop_rejects")
 
 
 def fact_scrap(spark, folder):
-    return facts.fact_scrap(_wh(spark, folder))
+    return _stored(spark, facts.fact_scrap(_wh(spark, folder)), "fact_scrap")
+
+
+def scrap_rejects(spark, folder):
+    return _stored(spark, facts.scrap_rejects(_wh(spark, folder)), "scrap_rejects")
+
+
+def order_payload_rejects(spark, folder):
+    return _stored(spark, documents.order_payload_rejects(_wh(spark, folder)["queue_changes"]), "order_payload_rejects")
 
 
 def fact_production(spark, folder):
-    return facts.fact_production(_wh(spark, folder))
+    return _stored(spark, facts.fact_production(_wh(spark, folder)), "fact_production", "fk_data_inicio")
 
 
 # Reports

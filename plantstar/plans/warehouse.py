@@ -32,8 +32,6 @@ def refresh_warehouse(spark: SparkSession, folder: str, target: str, run_id: str
     """
     run_id = run_id or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     wh = Warehouse(spark, folder)
-    # The dimensions are independent of each other: build them side by side, then write them in order.
-    wh.prepare(*[dim for _, dim in DIMENSIONS])
     counts: list[tuple[str, int]] = [("build_calendar", write_snapshot(build_calendar(spark), target,
                                                                       "build_calendar", run_id))]
     for table, dim in DIMENSIONS:

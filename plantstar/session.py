@@ -59,3 +59,16 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths in the cluster's storage that match ``pattern``, in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(f.getPath().toString() for f in found)
+
+
+def is_folder(spark: SparkSession, pattern: str) -> bool:
+    """Whether ``pattern`` names one folder."""
+    return bool(matching_paths(spark, pattern)) and not any(c in pattern for c in "*?[{") and bool(
+        matching_paths(spark, f"{pattern}/*"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plantstar.session import matching_paths
+
 
 def write_snapshot(df: DataFrame, target: str, table: str, run_id: str, partition_by: str | None = None) -> int:
     """Write a new snapshot of ``table`` and return its row count (observed during the write).
@@ -28,10 +30,11 @@ def write_snapshot(df: DataFrame, target: str, table: str, run_id: str, partitio
 
 
 def read_current(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """The newest committed snapshot of ``table``."""
-    snaps = spark.read.parquet(f"{target}/{table}")
-    last = snaps.agg(F.max("snapshot")).first()[0]
-    return snaps.where(F.col("snapshot") == last).drop("snapshot")
+    """The newest finished snapshot of ``table``; one whose write job did not end is passed over."""
+    done = matching_paths(spark, f"{target}/{table}/snapshot=*/_SUCCESS")
+    if not done:
+        raise FileNotFoundError(f"{target}/{table} has no finished snapshot")
+    return spark.read.parquet(done[-1].rpartition("/")[0])
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -69,19 +69,6 @@ def version_struct(*extra: str | Column) -> Column:
     return F.struct(*VERSION_ORDER, *extra)
 
 
-def latest_live_images(env: DataFrame) -> DataFrame:
-    """Per id, the latest envelope with a non-null ``after``, kept even if a delete follows.
-
-    One partial aggregation (``max`` of a struct led by the version order), so
-    a row with many versions never lands whole in one task.
-    """
-    best = F.max(version_struct("after")).alias("_v")
-    return (env.where(F.col("after").isNotNull())
-            .groupBy(F.col("after.id").alias("id"))
-            .agg(best)
-            .select("id", "_v.commit_lsn", "_v.event_serial_no", "_v.kafka_offset", "_v.after"))
-
-
 def current_state(env: DataFrame, keys: tuple[str, ...] = ("source_table", "id")) -> DataFrame:
     """Latest version per key; keys whose latest version is a delete give no row."""
     best = F.max(version_struct("op", "ts_ms")).alias("_v")

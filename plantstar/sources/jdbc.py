@@ -13,9 +13,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Key lists up to this size are sent to the database as a literal IN list.
-MAX_PUSHED_KEYS = 1000
-
 
 def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None,
                partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
@@ -30,16 +27,9 @@ def read_table(spark: SparkSession, url: str, table: str, properties: Mapping[st
     return r.load()
 
 
-def read_by_keys(table: DataFrame, keys: DataFrame, key: str, key_in_table: str | None = None,
-                 pushed_keys: list | None = None) -> DataFrame:
-    """Target rows whose key occurs in ``keys`` (each target row at most once).
-
-    Pass ``pushed_keys`` (a short list the caller already holds) to let the
-    filter reach the database; otherwise the rows are matched by a semi join.
-    """
+def read_by_keys(table: DataFrame, keys: DataFrame, key: str, key_in_table: str | None = None) -> DataFrame:
+    """Target rows whose key occurs in ``keys`` (each target row at most once)."""
     col = key_in_table or key
-    if pushed_keys is not None and len(pushed_keys) <= MAX_PUSHED_KEYS:
-        return table.where(F.col(col).isin(pushed_keys))
     k = keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
     return table.join(k, table[col] == k["_key"], "left_semi")
 

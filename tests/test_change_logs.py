@@ -89,15 +89,6 @@ def test_stop_fact_rejects_in_order_and_law(spark):
     assert loaded + len(rejects) == 7
 
 
-def test_rejoin_by_order_pairs_every_value(spark):
-    wh = small_plant(spark, [
-        stop("O1", "MQ1", "1101", "2024-01-01 08:00:00", "2024-01-01 08:10:00"),
-        stop("O1", "MQ2", "1102", "2024-01-01 08:00:00", "2024-01-01 08:10:00"),
-    ])
-    assert X.fact_stops(wh).count() == 2
-    assert X.stops_rejoined_by_order(wh).count() == 4
-
-
 def test_stop_duration_model_learns_reason_signal(spark):
     import datetime as dt
     import random

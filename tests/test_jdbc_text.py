@@ -14,8 +14,7 @@ def test_keyed_update_never_inserts():
     assert "ON t.[codigo] = s.[re]" in sql and "INSERT" not in sql
 
 
-def test_read_by_keys_semi_join_and_pushed_list(spark):
+def test_read_by_keys_semi_join(spark):
     t = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "sk int, codigo string")
     keys = spark.createDataFrame([("a",), ("a",), (None,)], "codigo string")
     assert sorted(r.sk for r in read_by_keys(t, keys, "codigo").collect()) == [1, 3]
-    assert sorted(r.sk for r in read_by_keys(t, keys, "codigo", pushed_keys=["b"]).collect()) == [2]
