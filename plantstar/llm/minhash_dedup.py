@@ -145,9 +145,10 @@ def near_duplicates(docs: DataFrame, spark: SparkSession) -> DataFrame:
     signed = materialize(source.mapInArrow(
         _sign, "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>"), spark, "signatures")
     named = signed.where("doc_id is not null and n_shingles > 0")
+    # Written first, so that the join can spread the copies of one text over many tasks.
+    heads = materialize(named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")), spark, "heads")
     members = materialize(named.select("doc_id", "set_a", "set_b", "n_shingles").join(
-        named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first")),
-        ["set_a", "set_b", "n_shingles"]).select("doc_id", "first", "n_shingles"), spark, "members")
+        heads, ["set_a", "set_b", "n_shingles"]).select("doc_id", "first", "n_shingles"), spark, "members")
     firsts = members.where("doc_id = first").select("doc_id").distinct()
 
     grouped = _loose_groups(named.join(firsts, "doc_id", "left_semi"), spark)
