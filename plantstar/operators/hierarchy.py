@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantstar.session import materialize
+
+#: Levels after which a deep tree's chains are written, so that plans stay short.
+WRITE_EVERY = 8
+
 
 def parent_chains(units: DataFrame, code_col: str = "codigo", node_col: str = "natural_key",
                   parent_col: str = "unidade_pai") -> DataFrame:
@@ -29,6 +36,7 @@ def parent_chains(units: DataFrame, code_col: str = "codigo", node_col: str = "n
         F.lit(0).alias("depth"),
     )
     done_parts = []
+    levels = 0
     while True:  # ends: an open chain grows by a unit it does not hold yet
         open_ = state.where(F.col("_next").isNotNull())
         closed = state.where(F.col("_next").isNull()).select(
@@ -47,11 +55,13 @@ def parent_chains(units: DataFrame, code_col: str = "codigo", node_col: str = "n
             F.concat(F.col("_seen"), F.array("_pid")).alias("_seen"),
             (F.col("depth") + 1).alias("depth"),
         )
+        levels += 1
+        if levels % WRITE_EVERY == 0:
+            state = materialize(state, units.sparkSession, "open-chains")
+            done_parts = [materialize(reduce(DataFrame.unionByName, done_parts), units.sparkSession, "chains")]
         if state.isEmpty():
             break
-    result = done_parts[0]
-    for p in done_parts[1:]:
-        result = result.unionByName(p)
+    result = reduce(DataFrame.unionByName, done_parts)
     return result.select(
         "codigo",
         F.when(~F.col("cycle"), F.col("_path")[0]).alias("root_codigo"),

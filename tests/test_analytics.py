@@ -167,5 +167,5 @@ def test_staging_lands_every_message_of_each_topic(spark, wh):
     logs = wh["plant_changes"].unionByName(wh["queue_changes"])
     counts = {r[0]: r[1] for r in logs.select("topic", "kafka_partition", "kafka_offset").distinct()
               .groupBy("topic").count().collect()}
-    assert staged and all(counts[t] == r.n_rows for t, r in staged.items())
+    assert {t: r.n_rows for t, r in staged.items()} == counts
     assert staged["mes.plantdb.dbo.ftp_rg"].n_columns > 500
