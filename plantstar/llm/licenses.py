@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from plantstar.llm.grams import gram_hashes, text_key, text_of, words_of
-from plantstar.session import materialize
 
 #: Short phrases that name a license; every place counts, and all words must be there.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -73,30 +72,26 @@ def find_licenses(docs: DataFrame, spark: SparkSession) -> DataFrame:
     # The templates are fixed text: a few hundred rows.
     hits = (keyed.select("doc_id", "text_key", F.explode(grams).alias("list"))
             .select("doc_id", "text_key", F.posexplode("list").alias("at", "hash"))
-            .join(F.broadcast(_templates(spark)), "hash")
-            .select("doc_id", "text_key", "template", "label", "gram", "votes", "place", "at").distinct())
-    hits = materialize(hits, spark, "license-hits")
+            .join(F.broadcast(_templates(spark)), "hash"))
+    # Repeated rows vote once.
     diagonals = (hits.groupBy("doc_id", "text_key", "template", "label", "gram", "votes",
                               (F.col("at") - F.col("place")).alias("diagonal"))
-                 .agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last")))
-    places = (diagonals.where((F.col("gram") == PHRASE_GRAM) & (F.col("n") == F.col("votes")))
-              .groupBy("doc_id", "text_key")
-              .agg(F.array_sort(F.collect_list(F.struct(F.col("diagonal").cast("long").alias("start"), "label")))
-                   .alias("places")))
+                 .agg(F.count_distinct("at").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")))
+    # All words of a phrase lie on one diagonal, so phrases allow no shift; a notice's copy may span several diagonals.
+    phrase = F.col("gram") == PHRASE_GRAM
     near = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
-    notices = (diagonals.where(F.col("gram") == NOTICE_GRAM)
-               .withColumn("new", (F.col("diagonal") - F.lag("diagonal").over(near) > MAX_SHIFT).cast("int"))
-               .withColumn("copy", F.coalesce(F.sum("new").over(near), F.lit(0)))
-               .groupBy("doc_id", "text_key", "template", "label", "gram", "votes", "copy")
-               .agg(F.sum("n").alias("n"), F.min("first").alias("start"), F.max("last").alias("last"))
-               .withColumn("share", F.least(F.col("n") / F.col("votes"), F.lit(1.0)))
-               .where(F.col("share") >= MIN_SHARE)
-               .groupBy("doc_id", "text_key")
-               .agg(F.array_sort(F.collect_list(F.struct(
-                   F.col("start").cast("long").alias("start"), (F.col("last") + F.col("gram")).cast("long").alias("end"),
-                   "label", "share"))).alias("notices")))
-    found = materialize(places.join(notices, ["doc_id", "text_key"], "full"), spark, "licenses")
-    named = found.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "places", "notices")
+    apart = F.col("diagonal") - F.lag("diagonal").over(near) > F.when(phrase, 0).otherwise(MAX_SHIFT)
+    copies = (diagonals.withColumn("new", apart.cast("int"))
+              .withColumn("copy", F.coalesce(F.sum("new").over(near), F.lit(0)))
+              .groupBy("doc_id", "text_key", "template", "label", "gram", "votes", "copy")
+              .agg(F.sum("n").alias("n"), F.min("first").alias("start"), F.max("last").alias("last"))
+              .withColumn("share", F.least(F.col("n") / F.col("votes"), F.lit(1.0)))
+              .where(F.col("share") >= F.when(phrase, 1.0).otherwise(MIN_SHARE)))
+    start = F.col("start").cast("long").alias("start")
+    end = (F.col("last") + F.col("gram")).cast("long").alias("end")
+    named = (copies.groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k"))
+             .agg(F.array_sort(F.collect_list(F.when(phrase, F.struct(start, "label")))).alias("places"),
+                  F.array_sort(F.collect_list(F.when(~phrase, F.struct(start, end, "label", "share")))).alias("notices")))
     counted = keyed.select("doc_id", "text_key", F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
                            .cast("long").alias("n_words"))
     return (counted.join(named, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")), "left")
