@@ -1,15 +1,14 @@
 """One warehouse run: its input tables and the dimensions built from them.
 
-Each change log is parsed once per run into its live images (the latest live
-version of every row), written to the shared folder; every dimension is
-built from that small table. Facts therefore join dimensions whose inputs
+The change-log tables that a run's dimensions need are parsed once into their
+live images (the latest live version of every row), written to the shared
+folder; every dimension is built from that small table. Facts therefore join dimensions whose inputs
 are exactly sized files: the planner broadcasts a dimension when it falls
 under the broadcast threshold and shuffles otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,20 @@ from plantstar.operators.keys import code_lookup
 from plantstar.plans import dimensions as D
 from plantstar.plans.inputs import Tables
 from plantstar.session import materialize
-from plantstar.sources.cdc import live_images
+from plantstar.sources.cdc import live_images, table_of_topic
+
+#: Change logs, and their tables, that each dimension is built from.
+DIMENSION_SOURCES = {
+    "employee": {"plant_changes": {"dw_employee"}},
+    "shift": {"plant_changes": {"dw_shift"}},
+    "production_unit": {"plant_changes": {"dw_production_unit"}},
+    "scrap_reason": {"plant_changes": {"dw_loss_record"}},
+    "stop_reason": {"plant_changes": {"dw_stop_record", "dw_category"}},
+    "cycle_step": {"plant_changes": {"dw_attribute", "dw_attribute_group"}},
+    "attribute": {"plant_changes": {"dw_attribute"}},
+    "raw_material": {"queue_changes": {"dw_integration_queue"}},
+    "product": {"queue_changes": {"dw_integration_queue"}, "plant_changes": {"dw_attribute", "dw_attribute_values"}},
+}
 
 
 class Warehouse:
@@ -27,35 +39,30 @@ class Warehouse:
         self.tables = Tables(spark, folder)
         self.write_dims = write_dims
         self._dims: dict[str, DataFrame] = {}
-        self._live: dict[str, DataFrame] = {}
+        self._live: dict[str, list[tuple[set[str], DataFrame]]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def live(self, log: str) -> DataFrame:
-        """Last live image per row of every table in a change log, parsed once per run and written."""
-        if log not in self._live:
-            df = live_images(self.tables[log])
-            self._live[log] = materialize(df, self.spark, "live-" + log) if self.write_dims else df
-        return self._live[log]
-
-    def _builders(self) -> dict[str, Callable[[], DataFrame]]:
-        t = self.tables
-        return {
-            "employee": lambda: D.load_dim_employee(self.live("plant_changes"), t["employee_dim"]),
-            "shift": lambda: D.load_dim_shift(self.live("plant_changes")),
-            "production_unit": lambda: D.load_dim_production_unit(self.live("plant_changes")),
-            "scrap_reason": lambda: D.load_dim_scrap_reason(self.live("plant_changes")),
-            "stop_reason": lambda: D.load_dim_stop_reason(self.live("plant_changes")),
-            "cycle_step": lambda: D.load_dim_cycle_step(self.live("plant_changes")),
-            "attribute": lambda: D.load_dim_attribute(self.live("plant_changes")),
-            "raw_material": lambda: D.load_dim_raw_material(self.live("queue_changes")),
-            "product": lambda: D.load_dim_product(self.live("queue_changes"), self.live("plant_changes")),
-        }
+    def live(self, log: str, tables: set[str]) -> DataFrame:
+        """Last live image of every row of ``tables`` in a change log, parsed once per run and written."""
+        parsed = self._live.setdefault(log, [])
+        for known, df in parsed:
+            if tables <= known:
+                return df
+        df = live_images(self.tables[log].where(table_of_topic().isin(*tables)))
+        parsed.append((tables, materialize(df, self.spark, "live-" + log) if self.write_dims else df))
+        return parsed[-1][1]
+
+    def _build(self, name: str) -> DataFrame:
+        sources = {log: self.live(log, tables) for log, tables in DIMENSION_SOURCES[name].items()}
+        if name == "employee":
+            return D.load_dim_employee(**sources, employee_dim=self.tables["employee_dim"])
+        return getattr(D, "load_dim_" + name)(**sources)
 
     def dim(self, name: str) -> DataFrame:
         if name not in self._dims:
-            self._dims[name] = self._builders()[name]()
+            self._dims[name] = self._build(name)
         return self._dims[name]
 
     def prepare(self, *names: str) -> Warehouse:
@@ -68,13 +75,14 @@ class Warehouse:
         todo = [n for n in names if n not in self._dims]
         if not todo:
             return self
-        logs = {"queue_changes" if n in ("raw_material", "product") else "plant_changes" for n in todo}
-        if "product" in todo:
-            logs.add("plant_changes")
-        with ThreadPoolExecutor(max_workers=len(logs)) as pool:
-            list(pool.map(self.live, sorted(logs)))
+        needed: dict[str, set[str]] = {}
+        for name in todo:
+            for log, tables in DIMENSION_SOURCES[name].items():
+                needed[log] = needed.get(log, set()) | tables
+        with ThreadPoolExecutor(max_workers=len(needed)) as pool:
+            list(pool.map(self.live, needed.keys(), needed.values()))
         with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            built = list(pool.map(lambda n: (n, self._builders()[n]()), todo))
+            built = list(pool.map(lambda n: (n, self._build(n)), todo))
         for n, df in built:
             self._dims.setdefault(n, df)
         return self
