@@ -1,28 +1,31 @@
-"""Run one job: ``python -m plantstar JOB FOLDER [--out PATH] [--show N]``.
+"""Run one job: ``python -m plantstar JOB FOLDER [--out PATH] [--show N] [--base PATH]``.
 
 FOLDER holds the input tables as ``<name>.parquet``. The result is written as
-Parquet to ``--out`` or its first rows are shown.
+Parquet to ``--out`` or its first rows are shown. A streaming job run again with
+the same ``--base`` reads on from where it stopped.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from plantstar.plans import jobs
 from plantstar.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
-    names = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
-                   and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
+    names = sorted(n for n, job in inspect.getmembers(jobs, inspect.isfunction)
+                   if not n.startswith("_") and (job.__module__ == jobs.__name__ or n in jobs.__all__))
     p = argparse.ArgumentParser(prog="plantstar")
     p.add_argument("job", choices=names)
     p.add_argument("folder")
     p.add_argument("--out")
     p.add_argument("--show", type=int, default=20)
+    p.add_argument("--base")
     args = p.parse_args(argv)
     spark = build_session(f"plantstar-{args.job}")
-    df = getattr(jobs, args.job)(spark, args.folder)
+    df = getattr(jobs, args.job)(spark, args.folder, **({"base": args.base} if args.base else {}))
     if args.out:
         df.write.mode("error").parquet(args.out)
     else:

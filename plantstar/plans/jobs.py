@@ -15,7 +15,13 @@ from plantstar.plans.context import Warehouse
 from plantstar.session import run_dir
 from plantstar.sinks.files import read_current, write_snapshot
 from plantstar.sources import catalog
-from plantstar.streaming import jobs as streaming
+# Streaming jobs drain their log and return the final result; a ``base`` folder lets the next run read on.
+from plantstar.streaming.jobs import (consumption_stream, fact_scrap_stream, fact_stops_stream, raw_message_tail,
+                                      replay_from_offsets, stream_dedup_resent, stream_dim_stop_reason,
+                                      stream_lost_minutes_hourly, stream_reading_latest)
+
+__all__ = ["consumption_stream", "fact_scrap_stream", "fact_stops_stream", "raw_message_tail", "replay_from_offsets",
+           "stream_dedup_resent", "stream_dim_stop_reason", "stream_lost_minutes_hourly", "stream_reading_latest"]
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -296,43 +302,6 @@ def dimension_key_audit(spark, folder):
     return merge_jobs.dimension_key_audit(_wh(spark, folder))
 
 
-# Streaming (each drains its log and returns the final result)
-def raw_message_tail(spark, folder):
-    return streaming.raw_message_tail(spark, folder)
-
-
-def replay_from_offsets(spark, folder):
-    return streaming.replay_from_offsets(spark, folder)
-
-
-def consumption_stream(spark, folder):
-    return streaming.consumption_stream(spark, folder)
-
-
-def fact_stops_stream(spark, folder):
-    return streaming.fact_stops_stream(spark, folder)
-
-
-def fact_scrap_stream(spark, folder):
-    return streaming.fact_scrap_stream(spark, folder)
-
-
-def stream_lost_minutes_hourly(spark, folder):
-    return streaming.stream_lost_minutes_hourly(spark, folder)
-
-
-def stream_reading_latest(spark, folder):
-    return streaming.stream_reading_latest(spark, folder)
-
-
-def stream_dedup_resent(spark, folder):
-    return streaming.stream_dedup_resent(spark, folder)
-
-
-def stream_dim_stop_reason(spark, folder):
-    return streaming.stream_dim_stop_reason(spark, folder)
-
-
 # Models and the full refresh
 def stop_duration_model(spark, folder):
     return models.stop_duration_model(_wh(spark, folder))

@@ -18,12 +18,13 @@ def write_snapshot(df: DataFrame, target: str, table: str, run_id: str, partitio
     """Write a new snapshot of ``table`` and return its row count (observed during the write).
 
     With ``partition_by`` (a fact's date key) each value gets its own folder,
-    so readers of a date range prune the rest; rows are sorted by it within
-    each task so a task keeps one file open at a time.
+    so readers of a date range prune the rest. Rows are gathered by that value
+    first, which keeps files few and large; adaptive execution splits a value
+    with very many rows.
     """
     obs = Observation(f"{table}-{run_id}")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = (out.sortWithinPartitions(partition_by).write.partitionBy(partition_by) if partition_by
+    writer = (out.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by
               else out.write)
     writer.mode("error").parquet(f"{target}/{table}/snapshot={run_id}")
     return int(obs.get.get("rows", 0))
