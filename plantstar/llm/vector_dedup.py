@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstar.llm.components import connected_components
+from plantstar.llm.tables import sent_if_small
 from plantstar.session import materialize
 
 MIN_COSINE = 0.9
 #: Share of the pairs at exactly MIN_COSINE that the tables should bring together; closer pairs meet more surely.
 RECALL = 0.98
-#: Vectors (those with the smallest hash of their id) on which the rotation is learned.
+#: Vectors (those with the smallest hash of their id) on which the rotation is learned and the tables are measured.
 SAMPLE_ROWS = 10_000
 ROTATIONS = 50
-#: Vectors that a bucket should hold on average, and rows of a block.
-BUCKET_ROWS, BLOCK_ROWS = 32, 1000
+#: Rows of a block; placing a vector in a table takes about as long as comparing it with this many others.
+BLOCK_ROWS = 1000
+#: Vectors (copied once for each block of a large bucket that they meet) that one task compares on average.
+TASK_ROWS = 10_000
 
 
 def learn_rotation(sample: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -43,14 +46,53 @@ def learn_rotation(sample: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.nd
     return centre, axes @ turn
 
 
-def table_masks(rows: int, bits: int, seed: int = 8) -> np.ndarray:
-    """The bits that each table looks at: more bits for more vectors, and as many tables as RECALL takes."""
-    width = max(1, min(bits, round(math.log2(max(2, rows / BUCKET_ROWS)))))
-    meet = (1 - math.acos(MIN_COSINE) / math.pi) ** width
-    count = max(1, math.ceil(math.log(1 - RECALL) / math.log(1 - meet)))
+def partners(unit: np.ndarray, seed: int = 9) -> np.ndarray:
+    """Two vectors at MIN_COSINE of each of ``unit``: off in any direction, and off along the way between two others."""
     draw = np.random.default_rng(seed)
-    picks = [draw.choice(bits, width, replace=False) for _ in range(count)]
-    return np.array([sum(1 << int(b) for b in p) for p in picks], np.uint64)
+    between = unit[draw.permutation(len(unit))] - unit[draw.permutation(len(unit))]
+    out = []
+    for step in (draw.normal(size=unit.shape), between):
+        across = step - (step * unit).sum(axis=1, keepdims=True) * unit
+        size = np.linalg.norm(across, axis=1, keepdims=True)
+        turned = MIN_COSINE * unit + math.sqrt(1 - MIN_COSINE ** 2) * across / np.maximum(size, 1e-9)
+        out.append(np.where(size > 1e-9, turned, unit))
+    return np.stack(out)
+
+
+def encode(unit: np.ndarray, centre: np.ndarray, project: np.ndarray) -> np.ndarray:
+    """The binary code of each vector."""
+    bits = (unit - centre) @ project >= 0
+    return (bits.astype(np.uint64) << np.arange(bits.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+
+
+def table_masks(rows: int, bits: int, apart: np.ndarray, seed: int = 8) -> np.ndarray:
+    """The bits that each table looks at, with as many tables as RECALL takes.
+
+    ``apart`` holds, for each kind of pair at MIN_COSINE, the bits in which sampled pairs differ: a
+    pair meets in a table that looks at none of them. Tables of few bits bring more pairs together
+    but fill their buckets, so the width with the least work for ``rows`` vectors is taken. Without
+    any bits all vectors share one bucket and every pair meets.
+    """
+    masks, least = [0], float(BLOCK_ROWS + rows)
+    for width in range(1, bits + 1):
+        draw, drawn, missed = np.random.default_rng(seed), [], np.ones(apart.shape, bool)
+        work = BLOCK_ROWS + rows / 2 ** width
+        while missed.mean(axis=1).max() > 1 - RECALL and (len(drawn) + 1) * work < least:
+            drawn.append(sum(1 << int(b) for b in draw.choice(bits, width, replace=False)))
+            missed &= (apart & np.uint64(drawn[-1])) != 0
+        if missed.mean(axis=1).max() <= 1 - RECALL:
+            masks, least = drawn, len(drawn) * work
+    return np.array(masks, np.uint64)
+
+
+def learn_tables(sample: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centre, projection and table masks for ``rows`` vectors like the unit vectors in ``sample``."""
+    # A rotation keeps the signs of the vectors it was learned on better than those of others.
+    half = len(sample) // 2
+    centre, project = learn_rotation(sample[: len(sample) - half])
+    code = encode(sample[half:], centre, project)
+    apart = np.stack([code ^ encode(other, centre, project) for other in partners(sample[half:])])
+    return centre, project, table_masks(rows, project.shape[1], apart)
 
 
 def _unit(vectors: list, dims: int) -> np.ndarray:
@@ -110,27 +152,26 @@ def near_duplicate_vectors(vectors: DataFrame, spark: SparkSession) -> DataFrame
                           F.lit(True).alias("kept"))
 
     sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").toPandas()
-    centre, project = learn_rotation(_unit(list(sample["vector"]), size["dims"]))
-    masks = table_masks(size["n"], project.shape[1])
+    centre, project, masks = learn_tables(_unit(list(sample["vector"]), size["dims"]), size["n"])
 
     @F.pandas_udf("long")
-    def encode(batch: pd.Series) -> pd.Series:
-        bits = (_unit(list(batch), len(centre)) - centre) @ project >= 0
-        return pd.Series((bits.astype(np.uint64) << np.arange(bits.shape[1], dtype=np.uint64)).sum(axis=1).view(np.int64))
+    def coded_as(batch: pd.Series) -> pd.Series:
+        return pd.Series(encode(_unit(list(batch), len(centre)), centre, project).view(np.int64))
 
-    coded = materialize(distinct.withColumn("code", encode("vector")), spark, "vector-codes")
+    coded = materialize(distinct.withColumn("code", coded_as("vector")), spark, "vector-codes")
     tables = F.array(*(F.struct(F.lit(i).alias("tab"), F.lit(int(m.view(np.int64))).alias("mask")) for i, m in enumerate(masks)))
     placed = (coded.select("vec_id", "code", F.size("vector").alias("dims"), F.inline(tables))
               .withColumn("bucket", F.col("code").bitwiseAND(F.col("mask"))).drop("mask"))
     place = ["tab", "bucket", "dims"]
-    sizes = placed.groupBy(*place).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        *place, F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("parts"))
+    sizes = materialize(placed.groupBy(*place).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        *place, "n", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("parts")), spark, "bucket-sizes")
+    copied = sizes.agg(F.coalesce(F.sum(F.col("n") * F.col("parts")), F.lit(0)).alias("rows")).first()["rows"]
     # A bucket of several parts is compared part by part: each row goes once to every pair that holds its part.
-    dealt = (placed.join(sizes, place)
+    dealt = (placed.join(sent_if_small(sizes.drop("n")), place)
              .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("part", F.least("own", "with")).withColumn("other", F.greatest("own", "with")).drop("with", "parts"))
-    tasks = max(8, size["n"] * len(masks) // 10_000)
+    tasks = max(8, copied // TASK_ROWS)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         out = []

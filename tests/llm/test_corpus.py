@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from plantstar.llm import components, decontamination, lm_scoring, minhash_dedup, mixing, secrets, toxicity
+from plantstar.llm import components, decontamination, lm_scoring, minhash_dedup, mixing, secrets, toxicity, vector_dedup
 from plantstar.llm.licenses import find_licenses
 from plantstar.llm.page_text import extract_text
 from plantstar.llm.token_counts import count_tokens
@@ -182,6 +182,24 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i, _ in odd)
 
 
+@pytest.mark.parametrize("common", [0, 1])
+@pytest.mark.parametrize("rows", [10_000, 10_000_000])
+def test_close_vectors_meet_in_a_table(common, rows):
+    draw = np.random.default_rng(3)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    shared = unit(draw.normal(size=(1, 64)))  # a direction that takes half of each vector's squared length
+    one = unit(unit(draw.normal(size=(13_000, 64))) + common * shared)
+    across = draw.normal(size=one.shape)
+    across = unit(across - (across * one).sum(axis=1, keepdims=True) * one)
+    two = 0.9 * one + np.sqrt(1 - 0.9 ** 2) * across
+    centre, project, masks = vector_dedup.learn_tables(one[:10_000], rows)
+    apart = vector_dedup.encode(one[10_000:], centre, project) ^ vector_dedup.encode(two[10_000:], centre, project)
+    assert ((apart[:, None] & masks) == 0).any(axis=1).mean() > 0.97
+
+
 def test_token_counts_equal_the_library(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
