@@ -21,9 +21,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from plantstar.llm.hashing import _LOWER, constants, mix64, slices
 from plantstar.session import materialize
 
-#: Lengths of the n-grams in UTF-8 bytes; A-Z count as a-z.
-NGRAMS = (4, 5)
-FEATURE_BITS = 20
+#: Lengths of the n-grams in UTF-8 bytes; A-Z count as a-z. The longer ones tell whole words apart, which rarer languages need.
+NGRAMS = (5, 7, 9)
+FEATURE_BITS = 22
 #: At most this many labelled texts are used for learning (those with the smallest hash of their id).
 SAMPLE_ROWS = 30_000
 #: A feature counts if its log-count ratio is this far from even, and this many of its standard errors.
@@ -51,19 +51,25 @@ def _features(data: np.ndarray, size: int) -> np.ndarray:
     return (mix64(rolled) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
-def _texts_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The distinct features of each text."""
+    for _, _, data, offsets in slices(column):
+        found = [(n, _features(data, n)) for n in NGRAMS]
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            yield np.unique(np.concatenate([f[a: max(a, b - n + 1)] for n, f in found]))
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of one task hold each feature, and how many toxic ones."""
+    counts = np.zeros((2, 1 << FEATURE_BITS), np.int32)
     for batch in batches:
-        sets = []
-        for _, _, data, offsets in slices(batch.column("text")):
-            found = [(n, _features(data, n)) for n in NGRAMS]
-            sets += [np.unique(np.concatenate([f[a: max(a, b - n + 1)] for n, f in found]))
-                     for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        ends = np.cumsum([0] + [len(s) for s in sets])
-        flat = np.concatenate(sets).astype(np.int32) if sets else np.zeros(0, np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("toxic"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-            names=["toxic", "features"])
+        for held, toxic in zip(_sets(batch.column("text")), batch.column("toxic").to_pylist(), strict=True):
+            counts[toxic, held] += 1
+    used = np.flatnonzero(counts.any(axis=0))
+    for at in range(0, len(used), 100_000):
+        part = used[at: at + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[:, part].sum(axis=0, dtype=np.int32)),
+                                          pa.array(counts[1, part])], names=["feature", "n", "t"])
 
 
 def _logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, y: np.ndarray, n_columns: int,
@@ -97,28 +103,30 @@ def train(docs: DataFrame, labels: DataFrame, spark: SparkSession) -> ToxicityMo
     # The sample has at most SAMPLE_ROWS rows of two numbers.
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
              .join(F.broadcast(materialize(known, spark, "toxicity-sample")), "doc_id").select("text", "toxic"))
-    held = materialize(texts.mapInArrow(_texts_features, "toxic int, features array<int>"), spark, "toxicity-features")
-    totals = held.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
+    # Texts take less room than their features, which are worked out once to count and once to learn.
+    texts = materialize(texts, spark, "toxicity-texts")
+    totals = texts.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
     toxic, clean = totals["t"], totals["n"] - totals["t"]
     if not toxic or not clean:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if toxic else -30.0)
     in_toxic, in_clean = F.col("t") + 0.5, F.col("n") - F.col("t") + 0.5
     ratio, error = F.log(in_toxic / (toxic + 1) / (in_clean / (clean + 1))), F.sqrt(1 / in_toxic + 1 / in_clean)
-    chosen = (held.select("toxic", F.explode("features").alias("feature"))
-              .groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("t"))
+    chosen = (texts.mapInArrow(_count, "feature int, n int, t int")
+              .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
               .where(F.abs(ratio) >= F.greatest(F.lit(MIN_RATIO), MIN_ERRORS * error)).withColumn("ratio", ratio))
     # At most 2 ** FEATURE_BITS rows of two numbers.
     table = chosen.select("feature", "ratio").orderBy("feature").toPandas()
     features, ratios = table["feature"].to_numpy(np.int64), table["ratio"].to_numpy(float)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << FEATURE_BITS, -1, np.int32)
+        place[features] = np.arange(len(features))
         for batch in batches:
-            lists = [np.flatnonzero(np.isin(features, x, assume_unique=True)).astype(np.int32).tobytes()
-                     for x in (np.asarray(v.values) for v in batch.column("features"))]
+            lists = [place[x][place[x] >= 0].tobytes() for x in _sets(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(lists, pa.binary())],
                                              names=["toxic", "columns"])
 
-    sample = held.mapInArrow(pick, "toxic int, columns binary").toPandas()
+    sample = texts.mapInArrow(pick, "toxic int, columns binary").toPandas()
     lists = [np.frombuffer(x, np.int32) for x in sample["columns"]]
     rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     columns = np.concatenate(lists) if lists else np.zeros(0, np.int32)

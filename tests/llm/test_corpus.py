@@ -143,6 +143,16 @@ def test_toxicity_finds_marked_texts(spark):
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score(frame(spark, ODD), model).collect())
 
 
+def test_toxicity_knows_long_words_by_more_than_their_parts(spark):
+    # Made-up words: every part of up to five letters of the marked word stands in the clean texts, too.
+    parts = "zorva orvak rvaki vakit akitu"
+    texts = [f"{sentence(i, 20)} {parts} {'zorvakitu' if i % 4 == 0 else 'zorva'} {sentence(i + 500, 20)}" for i in range(200)]
+    docs = frame(spark, texts, start=0)
+    labels = spark.createDataFrame([(i, i % 4 == 0) for i in range(160)], "doc_id long, toxic boolean")
+    found = {r.doc_id: r.toxicity >= 0.5 for r in toxicity.score(docs, toxicity.train(docs, labels, spark)).collect()}
+    assert found == {i: i % 4 == 0 for i in range(200)}
+
+
 def test_language_model_prefers_its_target(spark):
     texts = [sentence(i, 50) if i % 2 else sentence(i, 50).translate(str.maketrans("aeiou", "uoiea")) for i in range(60)]
     docs = frame(spark, texts, 0)
