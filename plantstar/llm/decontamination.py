@@ -46,22 +46,58 @@ def _template(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w))
 
 
-def _hashes(words: Column) -> Column:
-    """Hashes of all windows, and last that of the whole text with its values."""
-    return F.concat(gram_hashes(_template(words), WINDOW)[0], F.array(F.xxhash64(F.array_join(words, " "), F.lit("whole"))))
+def _plain(words: Column) -> Column:
+    """The words with their values but without placeholder signs, alike wherever in a sentence they stand."""
+    return F.transform(words, lambda w: F.translate(w, _NUMBER + _UNIT + _NAME, ""))
+
+
+def _placed(hashes: Column) -> Column:
+    return F.transform(hashes, lambda h, i: F.struct(i.alias("at"), h.alias("hash")))
+
+
+def _lookups(words: Column, lengths: list[int]) -> Column:
+    """``at, hash`` of all windows of a document, and of its plain words' windows of the given lengths.
+
+    A window that begins with a name also counts with that word as it is: an item's first word is capitalised
+    but no name, and looks like one when the item is quoted inside a sentence.
+    """
+    def led(template: Column, plain: Column) -> Column:
+        whole = F.greatest(F.size(plain) - (WINDOW - 1), F.lit(0))
+        begun = F.transform(F.slice(plain, F.lit(1), whole), lambda w, i: F.struct(i.alias("at"), F.when(
+            F.get(template, i) == _NAME, F.get(F.get(gram_hashes(F.concat(F.array(w), F.slice(template, i + 2, WINDOW - 1)), WINDOW),
+                                                     F.lit(0)), F.lit(0))).alias("hash")))
+        return F.filter(begun, lambda w: w["hash"].isNotNull())
+
+    def all_of(template: Column, plain: Column) -> Column:
+        found = [_placed(gram_hashes(template, WINDOW)[0]), led(template, plain)]
+        if lengths:
+            exact = gram_hashes(plain, *lengths)
+            # A single word is no quotation: it has to be the whole document.
+            found += [_placed(exact[i] if k > 1 else F.when(F.size(plain) == 1, exact[i]).otherwise(F.slice(exact[i], 1, 0)))
+                      for i, k in enumerate(lengths)]
+        return F.concat(*found)
+
+    return bind(_template(words), lambda t: bind(_plain(words), lambda p: all_of(t, p)))
 
 
 def _index(items: DataFrame) -> DataFrame:
-    """``hash, item_id, place, windows``; an item without a usable window is found by its whole text (place null)."""
+    """``hash, item_id, place, windows, exact``.
+
+    An item without a usable window is found by its first words with their values (up to WINDOW; ``exact`` is
+    their number, otherwise null).
+    """
     literal = F.transform("words", lambda w, i: F.size(F.filter(F.slice("words", i + 1, WINDOW), lambda x: ~_is_slot(x))))
-    listed = (items.where(F.size("words") > 0).withColumn("hashes", _hashes(F.col("words"))).withColumn("literal", literal)
-              .withColumn("usable", F.filter(F.transform(F.slice("hashes", F.lit(1), F.size("hashes") - 1),
-                                                         lambda h, i: F.struct(h.alias("hash"), i.alias("place"))),
+    listed = (items.where(F.size("words") > 0).withColumn("hashes", gram_hashes(_template(F.col("words")), WINDOW)[0])
+              .withColumn("literal", literal)
+              .withColumn("usable", F.filter(F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))),
                                              lambda w: F.get("literal", w["place"]) >= MIN_LITERAL)))
-    windows = listed.select("item_id", F.size("usable").alias("windows"), F.inline("usable"))
-    whole = listed.where(F.size("usable") == 0).select(
-        "item_id", F.lit(1).alias("windows"), F.element_at("hashes", -1).alias("hash"), F.lit(None).cast("int").alias("place"))
-    return windows.unionByName(whole).select("hash", "item_id", "place", "windows")
+    windows = listed.select("item_id", F.size("usable").alias("windows"), F.lit(None).cast("int").alias("exact"), F.inline("usable"))
+    length = F.least(F.size("words"), F.lit(WINDOW))
+    begun = gram_hashes(_plain(F.slice("words", 1, WINDOW)), *range(1, WINDOW + 1))
+    short = listed.where(F.size("usable") == 0).select(
+        "item_id", F.lit(1).alias("windows"), length.alias("exact"), F.get(F.get(begun, length - 1), F.lit(0)).alias("hash"),
+        F.lit(0).alias("place"))
+    return windows.unionByName(short).select("hash", "item_id", "place", "windows", "exact")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, spark: SparkSession) -> DataFrame:
@@ -70,21 +106,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, spark: SparkSession) -> Da
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``. Returns ``doc_id``,
     ``text_key`` (a hash of the text), ``item_id``, ``share`` (of the item's windows), ``start``
     (word where the item would begin) and ``changed_slots`` (values that differ from the item's). An
-    item of fewer than eight words, or of hardly any words but slots, is found only where it is the
-    whole document. Null and empty texts hold nothing and are held by nothing; items that share an
+    item of fewer than eight words, or of hardly any words but slots, is found where all its words stand
+    with the same values, and an item of one word where it is the whole document. Null and empty texts hold nothing and are held by nothing; items that share an
     item_id count as one.
     """
     items = materialize(benchmark.select("item_id", tokens(text_of()).alias("words")).distinct(), spark, "items")
-    index = sent_if_small(materialize(_index(items).distinct(), spark, "item-windows"))
+    index = materialize(_index(items).distinct(), spark, "item-windows")
+    # At most WINDOW numbers.
+    lengths = sorted(r["exact"] for r in index.where("exact is not null").select("exact").distinct().collect())
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
                         tokens(text_of()).alias("words"))
-    hits = (keyed.select("doc_id", "text_key", F.posexplode(_hashes(F.col("words"))).alias("at", "hash"))
-            .join(index, "hash")
-            .groupBy("doc_id", "text_key", "item_id", (F.col("at") - F.coalesce("place", "at")).alias("start"))
-            .agg(F.countDistinct("place").alias("n"), F.max(F.col("place").isNull()).alias("whole"),
+    hits = (keyed.select("doc_id", "text_key", F.inline(_lookups(F.col("words"), lengths)))
+            .join(sent_if_small(index), "hash")
+            .groupBy("doc_id", "text_key", "item_id", (F.col("at") - F.col("place")).alias("start"))
+            .agg(F.countDistinct("place").alias("n"), F.max(F.col("exact").isNotNull()).alias("exact"),
                  F.max("windows").alias("windows"))
-            .withColumn("share", F.when(F.col("whole"), 1.0).otherwise(F.least(F.col("n") / F.col("windows"), F.lit(1.0))))
-            .where(F.col("share") >= MIN_SHARE).select("doc_id", "text_key", "item_id", "start", "share"))
+            .withColumn("share", F.least(F.col("n") / F.col("windows"), F.lit(1.0)))
+            .where(F.col("share") >= MIN_SHARE).select("doc_id", "text_key", "item_id", "start", "share", "exact"))
     hits = materialize(hits, spark, "leak-candidates")
     asked = sent_if_small(materialize(hits.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k")).distinct(),
                                       spark, "leak-documents"))
@@ -99,7 +137,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, spark: SparkSession) -> Da
         w.alias("item"), F.when(F.col("start") + i >= 0, F.get("held", F.col("start") + i)).alias("doc")))
     judged = (hits.join(texts, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
               .join(items, "item_id").withColumn("pairs", F.array_distinct(slots(aligned))))
-    return (judged.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
+    same = F.slice(_plain(F.col("held")), F.col("start") + 1, F.size("words")) == _plain(F.col("words"))
+    return (judged.where(~F.col("exact") | F.when(F.col("start") >= 0, same).otherwise(False))
+            .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
             .groupBy("doc_id", "text_key", "item_id")
             .agg(F.max(F.struct("share", "start", F.size(F.filter("pairs", lambda p: p["item"] != p["doc"]))
                                 .alias("changed_slots"))).alias("best"))

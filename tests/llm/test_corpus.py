@@ -121,6 +121,17 @@ def test_benchmark_items_also_with_other_values(spark):
     assert decontamination.drop_leaks(docs, found, spark).count() == n + 1
 
 
+def test_short_benchmark_items_inside_documents(spark):
+    around = sentence(5, 30)
+    held = ["What is the capital of Peru?", "7 + 5 * 3 = 22, 8 + 6 * 2 = 20", "Which planet has the most moons of all?", "Lima"]
+    items = spark.createDataFrame(list(enumerate(held)), "item_id long, text string")
+    texts = [f"{around} {held[0]} {around}", f"{around}. {held[1]} {around}", f"{around} the teacher asked {held[2]} {around}",
+             f"{around} Lima {around}", "Lima", f"{around} What is the capital of Chile? {around}",
+             f"{around} 7 + 5 * 3 = 22, 8 + 6 * 2 = 21 {around}", f"{around} the teacher asked Whose planet has the most moons of all?"]
+    found = decontamination.find_leaks(frame(spark, texts, start=0), items, spark).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed_slots) for r in found) == [(0, 0, 0), (1, 1, 0), (2, 2, 0), (4, 3, 0)]
+
+
 def test_mixing_meets_its_targets(spark):
     docs = spark.createDataFrame([(i, sentence(i, 20), "en" if i % 5 else "de", f"s{min(i % 7, 2)}") for i in range(4000)],
                                  "doc_id long, text string, lang string, source string")
