@@ -239,6 +239,9 @@ def _confirmed_links(source: DataFrame, grouped: DataFrame, spark: SparkSession)
     asked = (outside.join(parts, "grp").withColumn("other", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts")))
              .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
              .select("doc_id", "grp", "chunk", "other", "cluster", F.lit(True).alias("query")))
+    # A document is copied for every block that it meets; the tasks have to share out the copies.
+    copied = (now.join(parts, "grp").select("parts").union(outside.join(parts, "grp").select("chunks"))
+              .agg(F.coalesce(F.sum("parts"), F.lit(0)).alias("rows")).first()["rows"])
     met = asked.union(every).groupBy("doc_id", "grp", "chunk", "other", "cluster").agg(F.max("query").alias("query"))
-    return links.union(materialize(_blocks(met.join(items, "doc_id").withColumn("buckets", _buckets(rows))),
+    return links.union(materialize(_blocks(met.join(items, "doc_id").withColumn("buckets", _buckets(copied))),
                                    spark, "links"))

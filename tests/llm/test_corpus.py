@@ -67,6 +67,22 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_documents_of_one_form_are_compared_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_DOCS", 2)
+    compare, tasks = minhash_dedup._blocks, []
+
+    def watched(rows):
+        tasks.append((rows.count(), rows.agg({"buckets": "max"}).first()[0] or 1))
+        return compare(rows)
+
+    monkeypatch.setattr(minhash_dedup, "_blocks", watched)
+    form = sentence(3, 50)
+    found = minhash_dedup.near_duplicates(frame(spark, [f"{form} {sentence(i, 14)}" for i in range(100, 220)]), spark)
+    assert found.where("kept").count() == 120
+    assert max(n for n, _ in tasks) > 8000
+    assert all(n / buckets <= 1000 for n, buckets in tasks)
+
+
 def test_components_of_a_long_chain(spark, monkeypatch):
     monkeypatch.setattr(components, "LAST_EDGES", 0)
     edges = spark.range(1, 40).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 100L, 90L"))
