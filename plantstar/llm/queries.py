@@ -11,7 +11,9 @@ from plantstar.llm import lm_scoring, mixing, secrets, toxicity
 from plantstar.llm.decontamination import find_leaks
 from plantstar.llm.licenses import find_licenses
 from plantstar.llm.minhash_dedup import near_duplicates
+from plantstar.llm.nearest_vectors import nearest_vectors
 from plantstar.llm.page_text import extract_text
+from plantstar.llm.periodic_runs import collapse_runs
 from plantstar.llm.token_counts import count_tokens
 from plantstar.llm.vector_dedup import near_duplicate_vectors
 from plantstar.session import materialize
@@ -102,3 +104,25 @@ def quality_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings with a cosine of 0.9 or more and mark the one to keep."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"), spark)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Runs of periodic words in every document: their number, the one with most periods, and digests of runs and rest.
+
+    Of runs with equally many periods the first counts, then the shortest. Digests tell whether two
+    versions of a document differ without keeping their texts.
+    """
+    found = collapse_runs(docs)
+    more = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "best.*", F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, as a spot check of what lies close together."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, spark)
