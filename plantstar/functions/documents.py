@@ -20,9 +20,17 @@ def decode_base64_text(c) -> Column:
 
 
 def parse_order_array(text) -> Column:
-    """A JSON array of orders; any other JSON value gives NULL."""
+    """A JSON array of orders; text that is no JSON array gives NULL.
+
+    An element that is no readable order gives an order without values, and the others stay: where the
+    array can't be parsed as a whole, each element is parsed by itself.
+    """
     t = _col(text)
-    return F.when(t.rlike(r"^\s*\["), F.from_json(t, ORDER_DOCUMENT_DDL))
+    order = ORDER_DOCUMENT_DDL.removeprefix("array<").removesuffix(">")
+    each = F.transform(F.from_json(t, "array<string>"), lambda e: F.from_json(e, order))
+    whole = F.from_json(t, ORDER_DOCUMENT_DDL)
+    return F.when(t.rlike(r"^\s*\[") & t.rlike(r"\]\s*$"),
+                  F.when(whole.isNull() | F.exists(whole, lambda o: o.isNull()), each).otherwise(whole))
 
 
 def decoded_orders(queue_rows: DataFrame, data_col: str = "data") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantstar.session import run_dir
@@ -47,3 +47,34 @@ def merge_touching(df: DataFrame, key: str, start: str, end: str, tiebreak: list
     return (opened.join(carry_opens, [key, "_range"], "left")
             .withColumn("episode", (F.col("_carry_opens") + local_count).cast("bigint"))
             .drop("_range", "_carry_end", "_prev_end", "_open", "_carry_opens"))
+
+
+def split_by_day(df: DataFrame, start: str, end: str) -> DataFrame:
+    """The parts of half-open intervals on each calendar day: ``dia`` and seconds of the day ``from_s`` to ``to_s``.
+
+    Times are cut to whole seconds; empty intervals give no row.
+    """
+    first, last = F.date_trunc("second", start).cast("timestamp_ntz"), F.date_trunc("second", end).cast("timestamp_ntz")
+    days = df.withColumns({"_first": first, "_last": last}).where("_first < _last").withColumn(
+        "dia", F.explode(F.sequence(F.to_date("_first"), F.to_date(F.col("_last") - F.expr("interval 1 second")))))
+    midnight = F.col("dia").cast("timestamp_ntz")
+    return (days.withColumn("from_s", F.greatest(F.timestamp_diff("SECOND", midnight, F.col("_first")), F.lit(0)))
+            .withColumn("to_s", F.least(F.timestamp_diff("SECOND", midnight, F.col("_last")), F.lit(86400)))
+            .drop("_first", "_last"))
+
+
+def covered_seconds(parts: DataFrame, keys: list[str], kinds: list[str], measures: dict[str, Column]) -> DataFrame:
+    """Seconds for which each of ``measures`` holds, per ``keys`` and day.
+
+    ``parts`` has intervals as :func:`split_by_day` gives them, with their ``kind``. A measure is a condition on the number of
+    intervals of each kind that cover a moment, so sets of overlapping intervals are united, subtracted and intersected in
+    one sweep. Starts and ends in the same second are added up first: a sweep sees at most one row for each second of a day.
+    """
+    keys = [*keys, "dia"]
+    edges = parts.select(*keys, "kind", F.explode(F.array(
+        F.struct(F.col("from_s").alias("s"), F.lit(1).alias("step")), F.struct(F.col("to_s").alias("s"), F.lit(-1).alias("step")))))
+    steps = edges.groupBy(*keys, "col.s").agg(*(F.sum(F.when(F.col("kind") == k, F.col("col.step")).otherwise(0)).alias(k) for k in kinds))
+    day = Window.partitionBy(*keys).orderBy("s")
+    sweep = steps.select(*keys, (F.lead("s").over(day) - F.col("s")).alias("seconds"), *(F.sum(k).over(day).alias(k) for k in kinds))
+    return sweep.groupBy(*keys).agg(*(F.coalesce(F.sum(F.when(holds, F.col("seconds"))), F.lit(0)).alias(name)
+                                      for name, holds in measures.items()))

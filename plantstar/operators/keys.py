@@ -44,6 +44,20 @@ def key_members(members: DataFrame, code_col: str, sk_col: str) -> DataFrame:
     return number_rows(members.where(F.col(code_col).isNotNull()), [(code_col, True, True)], sk_col, start=1)
 
 
+def keep_keys(members: DataFrame, before: DataFrame, code_col: str, sk_col: str) -> DataFrame:
+    """``members`` with the keys that ``before`` has for their codes; new codes get keys above all of its keys.
+
+    A code that has several keys before keeps the one its member comes with, if it is one of them, else the lowest.
+    """
+    same = before.select(F.col(code_col).alias("_code"), F.col(sk_col).alias("_same"))
+    lowest = before.where(F.col(code_col).isNotNull()).groupBy(F.col(code_col).alias("_known")).agg(F.min(sk_col).alias("_lowest"))
+    found = (members.join(same, members[code_col].eqNullSafe(same["_code"]) & (members[sk_col] == same["_same"]), "left")
+             .join(lowest, members[code_col] == lowest["_known"], "left")
+             .withColumn(sk_col, F.coalesce("_same", "_lowest")).select(*members.columns))
+    new = number_rows(found.where(F.col(sk_col).isNull()).drop(sk_col), [(code_col, True, True)], sk_col, max_key(before, sk_col) + 1)
+    return found.where(F.col(sk_col).isNotNull()).unionByName(new)
+
+
 def code_lookup(dim: DataFrame, code_col: str, sk_col: str, *extra: str, as_code: str | None = None,
                 as_sk: str | None = None, unique: bool = False) -> DataFrame:
     """One row per code with its lowest surrogate key (and that member's ``extra`` columns).

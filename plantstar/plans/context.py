@@ -9,6 +9,7 @@ under the broadcast threshold and shuffles otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,9 @@ DIMENSION_SOURCES = {
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str, write_dims: bool = True):
+    def __init__(self, spark: SparkSession, folder: str | Mapping[str, DataFrame], write_dims: bool = True):
         self.spark = spark
-        self.tables = Tables(spark, folder)
+        self.tables = Tables(spark, folder) if isinstance(folder, str) else folder
         self.write_dims = write_dims
         self._dims: dict[str, DataFrame] = {}
         self._live: dict[str, list[tuple[set[str], DataFrame]]] = {}
@@ -87,6 +88,11 @@ class Warehouse:
             self._dims.setdefault(n, df)
         return self
 
+    def use_live(self, log: str, images: DataFrame) -> None:
+        """Build dimensions from already written live images of all tables of a change log."""
+        every = set().union(*(sources.get(log, set()) for sources in DIMENSION_SOURCES.values()))
+        self._live[log] = [(every, images)]
+
     def use_dim(self, name: str, table: DataFrame) -> None:
         """Use an already written dimension table instead of building it."""
         self._dims[name] = table

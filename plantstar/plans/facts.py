@@ -66,9 +66,12 @@ def stop_minutes(start: Column, end: Column, code: Column, oee_sn: Column, exact
 
 def stops_checked(wh: Warehouse, feed: DataFrame | None = None) -> DataFrame:
     """Every stop message (positions once) with its keys and ``reject`` = first failing check."""
+    return check_stops(wh, parse_feed(unique_positions(feed if feed is not None else wh["stop_feed"]), "stop"))
+
+
+def check_stops(wh: Warehouse, ev: DataFrame) -> DataFrame:
+    """Parsed stops with their keys and ``reject``."""
     wh.prepare("production_unit", "stop_reason")
-    msgs = unique_positions(feed if feed is not None else wh["stop_feed"])
-    ev = parse_feed(msgs, "stop")
     ev = _lookup_join(ev, wh.unit_keys(), "unidade_producao")
     ev = _lookup_join(ev, wh.stop_reason_keys(), "parada_codigo")
     ev = ev.withColumn("fk_data_parada_inicio", date_key("data_inicio")) \
@@ -122,9 +125,13 @@ def loaded_stop_events(wh: Warehouse) -> DataFrame:
 # Scrap -----------------------------------------------------------------------
 
 def scrap_checked(wh: Warehouse, feed: DataFrame | None = None) -> DataFrame:
+    """Every scrap message (positions once) with its keys and ``reject`` = first failing check."""
+    return check_scrap(wh, parse_feed(unique_positions(feed if feed is not None else wh["scrap_feed"]), "scrap"))
+
+
+def check_scrap(wh: Warehouse, ev: DataFrame) -> DataFrame:
+    """Parsed scrap postings with their keys and ``reject``."""
     wh.prepare("employee", "production_unit", "scrap_reason")
-    msgs = unique_positions(feed if feed is not None else wh["scrap_feed"])
-    ev = parse_feed(msgs, "scrap")
     ev = _lookup_join(ev, wh.employee_keys(), "codigo_operador")
     ev = _lookup_join(ev, wh.unit_keys(), "codigo_unidade_producao")
     ev = _lookup_join(ev, wh.scrap_reason_keys(), "codigo_refugo")
@@ -166,46 +173,48 @@ def scrap_rejects(wh: Warehouse) -> DataFrame:
 
 # Production ------------------------------------------------------------------
 
-def production_checked(wh: Warehouse) -> DataFrame:
-    """Readings joined to every step message with their id, with keys and first failing check.
+PRODUCTION_DIMENSIONS = ("production_unit", "product", "attribute", "cycle_step", "shift", "employee")
+READING_FIELDS = ["id_microtempo", "etiqueta_valor", "nr_ordem_producao", "microtempo_nome", "atributo_codigo", "valor",
+                  "produto_codigo", "codigo_unidade_producao"]
+STEP_FIELDS = ["id", "turno_codigo", "colaborador_codigo", "ciclo_nro", "datahorainicio", "datahorafinal"]
 
-    Readings and steps are both large, so they meet in a shuffle join on the
-    step id; skewed ids are split by adaptive execution. The eight lookups are
-    joins to small dimension tables.
-    """
-    wh.prepare("production_unit", "product", "attribute", "cycle_step", "shift", "employee")
-    readings = parse_feed(unique_positions(wh["reading_feed"]).where(F.col("msg_value").isNotNull()), "reading") \
-        .where("is_object").select("id_microtempo", "etiqueta_valor", "nr_ordem_producao", "microtempo_nome",
-                                   "atributo_codigo", "valor", "produto_codigo", "codigo_unidade_producao")
-    steps = parse_feed(unique_positions(wh["step_feed"]).where(F.col("msg_value").isNotNull()), "step") \
-        .where(F.col("is_object") & F.col("id").isNotNull()) \
-        .select(F.col("id").alias("_step_id"), "turno_codigo", "colaborador_codigo", "ciclo_nro",
-                "datahorainicio", "datahorafinal")
-    ev = readings.join(steps, readings["id_microtempo"] == steps["_step_id"], "inner").drop("_step_id")
-    ev = _lookup_join(ev, wh.unit_keys(), "codigo_unidade_producao")
-    ev = _lookup_join(ev, wh.product_keys(), "produto_codigo")
-    ev = _lookup_join(ev, wh.attribute_keys(), "atributo_codigo")
-    ev = _lookup_join(ev, wh.cycle_step_keys(), "microtempo_nome", code="nome")
-    ev = _lookup_join(ev, wh.shift_keys(), "turno_codigo")
-    ev = _lookup_join(ev, wh.employee_keys(), "colaborador_codigo")
-    ev = ev.withColumn("fk_data_inicio", date_key("datahorainicio")).withColumn("fk_data_fim",
-                                                                                date_key("datahorafinal"))
-    reject = first_failure([
-        ("unknown_unit", F.col("sk_unidade_producao").isNull()),
-        ("unknown_product", F.col("sk_produto").isNull()),
-        ("unknown_attribute", F.col("sk_atributos").isNull()),
-        ("unknown_step", F.col("sk_microtempo").isNull()),
-        ("unknown_shift", F.col("sk_turno").isNull()),
-        ("unknown_employee", F.col("sk_colaborador").isNull()),
-        ("bad_start", F.col("fk_data_inicio").isNull()),
-        ("bad_end", F.col("fk_data_fim").isNull()),
-    ])
-    return ev.withColumn("reject", reject)
 
+def readable(feed: DataFrame, kind: str, fields: list[str], *keep: str) -> DataFrame:
+    """``fields`` of a feed's messages (positions once) that are JSON objects."""
+    messages = unique_positions(feed).where(F.col("msg_value").isNotNull())
+    return parse_feed(messages, kind).where("is_object").select(*keep, *fields)
 
-def fact_production(wh: Warehouse) -> DataFrame:
-    ok = production_checked(wh).where(F.col("reject").isNull())
-    return ok.select(
+
+def _reading_keys(wh: Warehouse, readings: DataFrame) -> DataFrame:
+    found = _lookup_join(readings, wh.unit_keys(), "codigo_unidade_producao")
+    found = _lookup_join(found, wh.product_keys(), "produto_codigo")
+    found = _lookup_join(found, wh.attribute_keys(), "atributo_codigo")
+    return _lookup_join(found, wh.cycle_step_keys(), "microtempo_nome", code="nome")
+
+
+def _step_keys(wh: Warehouse, steps: DataFrame) -> DataFrame:
+    found = _lookup_join(_lookup_join(steps, wh.shift_keys(), "turno_codigo"), wh.employee_keys(), "colaborador_codigo")
+    return found.withColumn("fk_data_inicio", date_key("datahorainicio")).withColumn("fk_data_fim", date_key("datahorafinal"))
+
+
+def _all_found(*keys: str) -> Column:
+    return F.greatest(*(F.col(k).isNull() for k in keys)) == F.lit(False)
+
+
+_READING_KEYS = ("sk_unidade_producao", "sk_produto", "sk_atributos", "sk_microtempo")
+_STEP_KEYS = ("sk_turno", "sk_colaborador", "fk_data_inicio", "fk_data_fim")
+
+
+def production_rows(wh: Warehouse, readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Fact rows of parsed readings, each joined to every step message with its id; repeated rows stay.
+
+    Lookups come before the join, so it sees only readings and steps that can meet. Both sides are large:
+    they meet in a shuffle join on the step id, whose skewed ids adaptive execution splits.
+    """
+    wh.prepare(*PRODUCTION_DIMENSIONS)
+    known = _reading_keys(wh, readings).where(_all_found(*_READING_KEYS))
+    placed = _step_keys(wh, steps).where(_all_found(*_STEP_KEYS))
+    return known.join(placed, known["id_microtempo"] == placed["id"]).select(
         F.col("sk_unidade_producao").alias("fk_unidade_producao"),
         F.col("sk_turno").alias("fk_turno_producao"),
         "fk_data_inicio", "fk_data_fim",
@@ -216,9 +225,35 @@ def fact_production(wh: Warehouse) -> DataFrame:
         "etiqueta_valor", F.col("nr_ordem_producao").alias("nr_producao"),
         clock_text("datahorainicio").alias("hora_inicio"), clock_text("datahorafinal").alias("hora_fim"),
         "ciclo_nro", "valor",
-    ).distinct()
+    )
+
+
+def fact_production(wh: Warehouse) -> DataFrame:
+    return production_rows(wh, readable(wh["reading_feed"], "reading", READING_FIELDS),
+                           readable(wh["step_feed"], "step", STEP_FIELDS)).distinct()
 
 
 def production_rejects(wh: Warehouse) -> DataFrame:
-    return production_checked(wh).where(F.col("reject").isNotNull()).select(
-        "id_microtempo", "nr_ordem_producao", "atributo_codigo", F.col("reject").alias("reason"))
+    """Readings that the fact cannot load, with the first check they fail.
+
+    Step messages are judged first and reduced to one row for each step id, which says whether any of
+    them can be loaded. So a reading has one verdict, however many messages its step has.
+    """
+    wh.prepare(*PRODUCTION_DIMENSIONS)
+    steps = (_step_keys(wh, readable(wh["step_feed"], "step", STEP_FIELDS)).where(F.col("id").isNotNull())
+             .groupBy(F.col("id").alias("_step")).agg(F.bool_or(_all_found(*_STEP_KEYS)).alias("_good")))
+    readings = parse_feed(unique_positions(wh["reading_feed"]), "reading").select(
+        "kafka_partition", "kafka_offset", "is_object", *READING_FIELDS)
+    judged = _reading_keys(wh, readings).join(steps, F.col("id_microtempo") == F.col("_step"), "left")
+    reject = first_failure([
+        ("bad_message", ~F.col("is_object")),
+        ("no_step", F.col("_step").isNull()),
+        ("unknown_unit", F.col("sk_unidade_producao").isNull()),
+        ("unknown_product", F.col("sk_produto").isNull()),
+        ("unknown_attribute", F.col("sk_atributos").isNull()),
+        ("unknown_cycle_step", F.col("sk_microtempo").isNull()),
+        ("bad_step", ~F.col("_good")),
+    ])
+    return judged.withColumn("reason", reject).where(F.col("reason").isNotNull()).select(
+        "kafka_partition", "kafka_offset", "reason", "id_microtempo", "nr_ordem_producao", "codigo_unidade_producao",
+        "produto_codigo", "atributo_codigo", "microtempo_nome")

@@ -9,18 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstar.plans import cdc_jobs, documents, facts, feeds, merge_jobs, models, reports, warehouse
+from plantstar.plans import cdc_jobs, documents, facts, feeds, loading, merge_jobs, models, reports, warehouse
 from plantstar.plans import dimensions as dims
 from plantstar.plans.context import Warehouse
 from plantstar.session import run_dir
-from plantstar.sinks.files import read_current, write_snapshot
+from plantstar.sinks.files import export_csv, export_json_lines, read_current, write_snapshot
 from plantstar.sources import catalog
 # Streaming jobs drain their log and return the final result; a ``base`` folder lets the next run read on.
-from plantstar.streaming.jobs import (consumption_stream, fact_scrap_stream, fact_stops_stream, raw_message_tail,
+from plantstar.streaming.jobs import (consumption_stream, fact_scrap_stream, fact_stops_stream, machine_status_stream, raw_message_tail,
                                       replay_from_offsets, stream_dedup_resent, stream_dim_stop_reason,
                                       stream_lost_minutes_hourly, stream_reading_latest)
 
-__all__ = ["consumption_stream", "fact_scrap_stream", "fact_stops_stream", "raw_message_tail", "replay_from_offsets",
+__all__ = ["consumption_stream", "fact_scrap_stream", "fact_stops_stream", "machine_status_stream", "raw_message_tail", "replay_from_offsets",
            "stream_dedup_resent", "stream_dim_stop_reason", "stream_lost_minutes_hourly", "stream_reading_latest"]
 
 
@@ -70,9 +70,12 @@ def load_dim_raw_material(spark, folder):
     return _stored(spark, dims.load_dim_raw_material(_wh(spark, folder)["queue_changes"]), "load_dim_raw_material")
 
 
-def load_dim_product(spark, folder):
+def load_dim_product(spark, folder, csv=None):
+    """Also overwrites the folder ``csv`` (by default one of this run) with the dimension as CSV."""
     wh = _wh(spark, folder)
-    return _stored(spark, dims.load_dim_product(wh["queue_changes"], wh["plant_changes"]), "load_dim_product")
+    written = _stored(spark, dims.load_dim_product(wh["queue_changes"], wh["plant_changes"]), "load_dim_product")
+    export_csv(written, csv or f"{run_dir(spark, 'exports')}/dim_product_csv")
+    return written
 
 
 # Facts and rejects
@@ -100,6 +103,18 @@ def fact_production(spark, folder):
     return _stored(spark, facts.fact_production(_wh(spark, folder)), "fact_production", "fk_data_inicio")
 
 
+def production_rejects(spark, folder):
+    return _stored(spark, facts.production_rejects(_wh(spark, folder)), "production_rejects")
+
+
+def fact_append_batches(spark, folder, target=None):
+    return loading.append_all_months(_wh(spark, folder), target or run_dir(spark, "warehouse"))
+
+
+def warehouse_incremental_refresh(spark, folder, target=None):
+    return loading.refresh_since(_wh(spark, folder), target or run_dir(spark, "warehouse"))
+
+
 # Reports
 def lost_minutes_by_unit_day(spark, folder):
     return reports.lost_minutes_by_unit_day(_wh(spark, folder))
@@ -113,6 +128,18 @@ def lost_minutes_by_shift(spark, folder):
     return reports.lost_minutes_by_shift(_wh(spark, folder))
 
 
+def oee_by_unit_day(spark, folder):
+    return reports.oee_by_unit_day(_wh(spark, folder))
+
+
+def scrap_drivers_by_attribute(spark, folder):
+    return reports.scrap_drivers_by_attribute(_wh(spark, folder))
+
+
+def material_recall_trace(spark, folder):
+    return documents.material_recall_trace(_wh(spark, folder))
+
+
 def stop_episodes(spark, folder):
     return reports.stop_episodes(_wh(spark, folder))
 
@@ -133,8 +160,11 @@ def production_report(spark, folder):
     return reports.production_report(_wh(spark, folder))
 
 
-def report_prompt_batches(spark, folder):
-    return reports.report_prompt_batches(_wh(spark, folder))
+def report_prompt_batches(spark, folder, texts=None):
+    """Also writes the folder ``texts`` (by default one of this run) with one JSON object for each batch."""
+    written = _stored(spark, reports.report_prompt_batches(_wh(spark, folder)), "report_prompt_batches")
+    export_json_lines(written, texts or f"{run_dir(spark, 'exports')}/report_prompts")
+    return written
 
 
 def unit_hierarchy_paths(spark, folder):

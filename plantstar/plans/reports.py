@@ -7,14 +7,14 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantstar.functions.text import grouped_decimal_number
+from plantstar.functions.text import decimal_comma_number, grouped_decimal_number
 from plantstar.functions.timefmt import elapsed_seconds, key_to_date, plant_timestamp
 from plantstar.operators.hierarchy import parent_chains
-from plantstar.operators.intervals import merge_touching
+from plantstar.operators.intervals import covered_seconds, merge_touching, split_by_day
 from plantstar.operators.ordering import number_rows
 from plantstar.plans import facts as X
 from plantstar.plans.context import Warehouse
-from plantstar.sources.messages import feed_rows
+from plantstar.sources.messages import feed_rows, parse_feed, unique_payloads
 
 
 def _sum0(c: Column) -> Column:
@@ -112,6 +112,27 @@ def stop_episodes(wh: Warehouse) -> DataFrame:
                      (elapsed_seconds("episode_start", "episode_end") / 60.0).alias("minutes"))
 
 
+def oee_by_unit_day(wh: Warehouse) -> DataFrame:
+    """Availability of each machine and day: planned shift time without lost time, as a share of planned shift time.
+
+    Time in which no production is scheduled (stops of that code) counts as not planned. Lost is what planned time
+    remains inside stops that count against it. Overlaps count once.
+    """
+    planned = wh["shift_plan"].where("unidade_producao is not null and fim > inicio").select(
+        "unidade_producao", "inicio", "fim", F.lit("planned").alias("kind"))
+    stops = X.loaded_stop_events(wh).where("data_fim >= data_inicio")
+    kinds = F.array_compact(F.array(F.when(F.col("parada_codigo") == X.UNSCHEDULED_STOP_CODE, F.lit("unscheduled")),
+                                    F.when(F.col("oee_sn") == "N", F.lit("lost"))))
+    stopped = stops.select("unidade_producao", F.col("data_inicio").alias("inicio"), F.col("data_fim").alias("fim"),
+                           F.explode(kinds).alias("kind"))
+    scheduled = (F.col("planned") > 0) & (F.col("unscheduled") == 0)
+    found = covered_seconds(split_by_day(planned.unionByName(stopped), "inicio", "fim"), ["unidade_producao"],
+                            ["planned", "unscheduled", "lost"], {"scheduled_s": scheduled, "lost_s": scheduled & (F.col("lost") > 0)})
+    return found.where("scheduled_s > 0").select(
+        "unidade_producao", "dia", (F.col("scheduled_s") / 60).alias("scheduled_minutes"), (F.col("lost_s") / 60).alias("lost_minutes"),
+        ((F.col("scheduled_s") - F.col("lost_s")) / F.col("scheduled_s")).alias("availability"))
+
+
 # Scrap -------------------------------------------------------------------------
 
 def scrap_by_reason_day(wh: Warehouse) -> DataFrame:
@@ -139,21 +160,47 @@ def operator_scrap_top10(wh: Warehouse, top: int = 10) -> DataFrame:
             .select("mes", "rank", "codigo", "nome", "quantity"))
 
 
-def order_scrap_ratio(wh: Warehouse) -> DataFrame:
+def planned_quantities(wh: Warehouse) -> DataFrame:
+    """``nr_producao, qtde_produzir`` of each queued order, from its latest document."""
     from plantstar.plans.documents import flatten_order_payload
-    fact = X.fact_scrap(wh)
-    per = fact.groupBy("nr_producao").agg(_quantity_sum("quantidade_refugada").alias("scrap_quantity"))
     orders = flatten_order_payload(wh["queue_changes"], with_version=True)
-    best = (orders.where(F.col("numeroOrdem").isNotNull()).groupBy("numeroOrdem")
+    return (orders.where(F.col("numeroOrdem").isNotNull()).groupBy("numeroOrdem")
             .agg(F.max(F.struct("commit_lsn", "event_serial_no", "kafka_offset", "order_pos", "qtdeProduzir"))
                  .alias("_b"))
             .select(F.col("numeroOrdem").alias("nr_producao"), F.col("_b.qtdeProduzir").alias("qtde_produzir")))
-    out = per.join(best, "nr_producao", "left")
+
+
+def order_scrap(wh: Warehouse) -> DataFrame:
+    """``nr_producao, scrap_quantity`` of each order with scrap postings."""
+    return X.fact_scrap(wh).groupBy("nr_producao").agg(_quantity_sum("quantidade_refugada").alias("scrap_quantity"))
+
+
+def order_scrap_ratio(wh: Warehouse) -> DataFrame:
+    out = order_scrap(wh).join(planned_quantities(wh), "nr_producao", "left")
     ratio = F.when(F.col("qtde_produzir").isNotNull() & (F.col("qtde_produzir") != 0),
                    F.col("scrap_quantity") / F.col("qtde_produzir"))
     return out.select("nr_producao", "qtde_produzir", "scrap_quantity", ratio.alias("scrap_ratio"))
 
 
+def scrap_drivers_by_attribute(wh: Warehouse) -> DataFrame:
+    """How far each process attribute's mean reading in an order goes along with the order's share of scrap.
+
+    Readings are reduced to one mean for each order and attribute before they meet the orders, so every order weighs the same.
+    """
+    readings = parse_feed(unique_payloads(wh["reading_feed"]), "reading", keep=("topic",)).where("is_object")
+    means = (readings.withColumn("_v", decimal_comma_number("valor"))
+             .where("_v is not null and nr_ordem_producao is not null and atributo_codigo is not null")
+             .groupBy(F.col("nr_ordem_producao").alias("nr_producao"), "atributo_codigo").agg(F.avg("_v").alias("x")))
+    shares = (planned_quantities(wh).where("qtde_produzir <> 0").join(order_scrap(wh), "nr_producao", "left")
+              .select("nr_producao", (F.coalesce("scrap_quantity", F.lit(0.0)) / F.col("qtde_produzir")).alias("y")))
+    one = means.join(shares, "nr_producao").groupBy("atributo_codigo").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.corr("x", "y").alias("r"), F.regr_slope("y", "x").alias("b"),
+        (F.min("x") < F.max("x")).alias("x_varies"), (F.min("y") < F.max("y")).alias("y_varies"))
+    fitted = (F.col("n_orders") >= 3) & F.col("x_varies")
+    return one.select("atributo_codigo", "n_orders", F.when(fitted & F.col("y_varies"), F.col("r")).alias("correlation"),
+                      F.when(fitted, F.col("b")).alias("slope"))
+
+
 # Production report ------------------------------------------------------------
 
 REPORT_COLUMNS = ["data_inicio", "data_fim", "valor", "ciclo_nro", "nr_producao", "colaborador_teste_nome",
