@@ -1,9 +1,9 @@
 """Secrets in texts, told apart by how widely a corpus shares them.
 
-Fixed patterns find credentials by their form. Beyond those, every long mixed
-token is a candidate. Candidates are hashed and counted over the whole corpus by
-distinct documents and distinct owners: a value that many owners hold is an
-example copied from a manual, one that a single owner holds looks live. Live
+Fixed patterns find credentials by their form. Beyond those, every long token whose
+letters and digits alternate as in random strings is a candidate, but for links. Candidates are hashed and
+counted over the whole corpus by distinct documents and distinct owners: a value that many owners or many
+documents hold is an example copied from a manual, one of few documents of a single owner looks live. Live
 tokens that no pattern covers are reported as kind ``owned``.
 """
 
@@ -21,10 +21,20 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: Tokens of 20 or more signs that hold both letters and digits.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
-#: A value that more owners hold is a copied example.
-MAX_OWNERS = 2
+_SIGN = "[A-Za-z0-9+/_-]"
+
+
+def _switches(pair: str, times: int) -> str:
+    """Looks ahead for so many places in a token where ``pair`` matches; reads each sign once."""
+    return f"(?=(?:(?:(?!{pair}){_SIGN})*+(?:{pair})){{{times}}})"
+
+
+#: Links, which are passed over, and (as group 1) tokens of 20 or more signs that switch between small letters,
+#: capitals and digits. Words, also joined by hyphens or slashes, and dates hardly do.
+TOKEN = (r"[A-Za-z][A-Za-z0-9+.-]*://\S+|(" + f"(?<!{_SIGN})" + _switches("[A-Za-z][0-9]|[0-9][A-Za-z]", 2)
+         + _switches("[a-z][A-Z0-9]|[0-9][A-Za-z]|[A-Z][0-9]", 4) + _SIGN + "{20,})")
+#: A value that more owners or more documents hold is a copied example.
+MAX_OWNERS, MAX_DOCUMENTS = 2, 10
 MASK = "[SECRET]"
 
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:bigint>>"
@@ -63,13 +73,13 @@ def find_secrets(docs: DataFrame, spark: SparkSession, owner: str = "source") ->
 
     Returns ``doc_id``, ``text_key`` (a hash of the text), ``base`` (the spans that
     the patterns find), ``owned`` (live tokens beyond those), ``n_live`` and
-    ``n_copied`` (pattern spans whose value few or many owners hold). Spans are
+    ``n_copied`` (pattern spans whose value few or many owners and documents hold). Spans are
     sorted by start, then by the order of PATTERNS; ends are exclusive. Null and
     empty texts hold no secrets; a null owner counts as one owner of its own.
     """
     text = text_of()
     base = F.array_sort(F.concat(*(_spans(text, k, r, p, g, n) for r, (k, p, g, n) in enumerate(PATTERNS))))
-    tokens = _spans(text, "owned", len(PATTERNS), TOKEN, 0, 20)
+    tokens = _spans(text, "owned", len(PATTERNS), TOKEN, 1, 20)
     found = (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                          text_key().alias("text_key"), F.col(owner).cast("string").alias("owner"),
                          base.alias("base"), tokens.alias("tokens"))
@@ -80,12 +90,11 @@ def find_secrets(docs: DataFrame, spark: SparkSession, owner: str = "source") ->
     held = (spans.select(F.col("span.value").alias("value"), "owner", "doc_id", "text_key").distinct()
             .groupBy("value", "owner").count().groupBy("value")
             .agg(F.count(F.lit(1)).alias("owners"), F.sum("count").alias("documents")))
+    live, owned = (F.col("owners") <= MAX_OWNERS) & (F.col("documents") <= MAX_DOCUMENTS), F.col("span.kind") == "owned"
     judged = (spans.withColumn("value", F.col("span.value")).join(held, "value")
               .groupBy("row").agg(
-                  F.count(F.when((F.col("span.kind") != "owned") & (F.col("owners") <= MAX_OWNERS), 1)).alias("n_live"),
-                  F.count(F.when((F.col("span.kind") != "owned") & (F.col("owners") > MAX_OWNERS), 1)).alias("n_copied"),
-                  F.array_sort(F.collect_list(F.when((F.col("span.kind") == "owned") & (F.col("owners") <= MAX_OWNERS),
-                                                     F.col("span")))).alias("owned")))
+                  F.count(F.when(~owned & live, 1)).alias("n_live"), F.count(F.when(~owned & ~live, 1)).alias("n_copied"),
+                  F.array_sort(F.collect_list(F.when(owned & live, F.col("span")))).alias("owned")))
     return (found.select("row", "doc_id", "text_key", "base").join(judged, "row", "left")
             .select("doc_id", "text_key", "base", F.coalesce("owned", F.array().cast(_SPAN)).alias("owned"),
                     F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied")))

@@ -2,14 +2,17 @@
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from plantstar.llm import components, decontamination, lm_scoring, minhash_dedup, mixing, secrets, toxicity, vector_dedup
+from plantstar.llm import components, decontamination, lm_scoring, minhash_dedup, mixing, page_text, secrets, toxicity, vector_dedup
 from plantstar.llm.licenses import find_licenses
 from plantstar.llm.page_text import extract_text
+from plantstar.llm.secrets import find_secrets, mask_secrets
 from plantstar.llm.token_counts import count_tokens
 from plantstar.llm.vector_dedup import near_duplicate_vectors
 
@@ -261,3 +264,49 @@ def test_every_stage_handles_empty_and_odd_documents(spark, tmp_path, texts):
         docs = corpus_pipeline.materialize(stage(spark, docs, str(tmp_path)), spark, "stage")
         assert docs.columns == ["doc_id", "text", "lang", "source", "kept"]
     assert docs.count() <= len(texts)
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content has-sidebar"><p>a b</p></div>', "a b"),
+    ('<article class="post comment-open">text</article>', "text"),
+    ('<div class="entry ad-free">text</div>', "text"),
+    ('<div class="sidebar"><article>text</article>menu</div>', "text"),
+    ("<p><a title=it's>link</a> and text, it's here</p>", "link and text, it's here"),
+    ("<article>a long story</article><article>teaser</article>", "a long story"),
+    ('<article>story</article><div class="comments"><article>a longer comment</article></div>', "story"),
+    ('<p>a</p><div class="site-footer">b</div><div id="comments">c</div>', "a"),
+])
+def test_page_text_keeps_the_article(page, text):
+    assert page_text.main_text(page, set()) == text
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<a ", "<!", "<p>", "<b>", "</i><i>", "<a x='"])
+def test_page_text_takes_linear_time(piece):
+    def seconds(n):
+        began = time.perf_counter()
+        page_text.main_text(piece * n, set())
+        return time.perf_counter() - began
+
+    assert seconds(80_000) < 12 * seconds(20_000) + 0.5
+
+
+def test_footers_of_small_hosts_are_templates(spark):
+    page = "<div>{}</div><div>Site footer text, as long as it may be</div>"
+    rows = [(i, "http://small.example/", page.format(f"story {i}")) for i in range(4)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), spark)
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"story {i}" for i in range(4)}
+
+
+def test_links_and_words_are_no_secrets(spark):
+    # Made-up tokens.
+    texts = ["https://example.org/blog/2024/05/my-first-garden", "order-number-2024-spring-edition", "aVeryLongNameOfSomethingInCode",
+             "https://example.org/f/a8Kd93hZq0Lm27Xw51Pv", "see a8Kd93hZq0Lm27Xw51Pv"]
+    docs = frame(spark, texts).withColumn("source", F.lit("s"))
+    masked = mask_secrets(docs, find_secrets(docs, spark))
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == [*texts[:4], "see [SECRET]"]
+
+
+def test_values_of_many_documents_are_copies(spark):
+    # A made-up password.
+    docs = frame(spark, [f"{i} password=abcdefgh12345" for i in range(11)]).withColumn("source", F.lit("s"))
+    assert {(r.n_live, r.n_copied) for r in find_secrets(docs, spark).collect()} == {(0, 1)}
