@@ -5,7 +5,7 @@ capitalised word inside a sentence become typed placeholders. Windows of eight
 template words of all documents are hash-joined with those of the benchmark. A
 document that matches an item is then aligned with it word by word: the slots must
 be filled consistently, so that each value of the item always stands for the same
-value in the document. A copied question passes, a re-parameterised one too, and
+value in the document, and different names or units for different ones (numbers may coincide by chance). A copied question passes, a re-parameterised one too, and
 unrelated texts with the same frame don't.
 """
 
@@ -133,13 +133,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, spark: SparkSession) -> Da
     def slots(both: Column) -> Column:
         return F.filter(both, lambda p: _is_slot(p["item"]) & (F.substring(p["item"], 1, 1) == F.substring(p["doc"], 1, 1)))
 
+    def one_to_one(pairs: Column | str, side: str) -> Column:
+        return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p[side])))
+
     aligned = F.transform("words", lambda w, i: F.struct(
         w.alias("item"), F.when(F.col("start") + i >= 0, F.get("held", F.col("start") + i)).alias("doc")))
     judged = (hits.join(texts, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
               .join(items, "item_id").withColumn("pairs", F.array_distinct(slots(aligned))))
     same = F.slice(_plain(F.col("held")), F.col("start") + 1, F.size("words")) == _plain(F.col("words"))
     return (judged.where(~F.col("exact") | F.when(F.col("start") >= 0, same).otherwise(False))
-            .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
+            .where(one_to_one("pairs", "item"))
+            .where(one_to_one(F.filter("pairs", lambda p: F.substring(p["item"], 1, 1) != _NUMBER), "doc"))
             .groupBy("doc_id", "text_key", "item_id")
             .agg(F.max(F.struct("share", "start", F.size(F.filter("pairs", lambda p: p["item"] != p["doc"]))
                                 .alias("changed_slots"))).alias("best"))

@@ -9,6 +9,8 @@ tokens is the probability with which its documents are sampled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,27 @@ def group_columns(topic: Column) -> list[Column]:
     return [*(F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in ("source", "lang")), topic.alias("topic")]
 
 
-def with_targets(cells: DataFrame, powers: dict[str, float] = POWERS, share: float = SAMPLE_SHARE) -> DataFrame:
-    """``cells`` with the tokens (``goal_<margin>``) that each group of each margin should give to the sample."""
+def present_targets(cells: DataFrame, powers: dict[str, float] = POWERS) -> DataFrame:
+    """``margin, value, weight``: the present tokens of each group to the power given for its margin."""
+    parts = [cells.groupBy(F.lit(m).alias("margin"), F.col(m).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(powers[m])).alias("weight"))
+             for m in MARGINS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def with_targets(cells: DataFrame, targets: DataFrame | None = None, share: float = SAMPLE_SHARE) -> DataFrame:
+    """``cells`` with the tokens (``goal_<margin>``) that each group of each margin should give to the sample.
+
+    ``targets`` has ``margin`` (source, lang or topic), ``value`` and ``weight``; weights count relative to the others of their margin that
+    the corpus has. A margin that isn't mentioned keeps its present shares, and a group missing in a mentioned one gives nothing.
+    """
     total = F.lit(cells.agg(F.coalesce(F.sum("tokens"), F.lit(0.0))).first()[0] * share)
+    targets = present_targets(cells) if targets is None else targets
     for margin in MARGINS:
-        sums = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(powers[margin])).alias(f"goal_{margin}"))
-        scale = sums.agg(F.sum(f"goal_{margin}")).first()[0] or 1.0
-        cells = cells.join(sums.withColumn(f"goal_{margin}", F.col(f"goal_{margin}") / scale * total), margin)
+        given = targets.where(F.col("margin") == margin).groupBy(F.col("value").alias(margin)).agg(F.sum("weight").cast("double").alias("w"))
+        sums = cells.groupBy(margin).agg(F.sum("tokens").alias("w"))
+        found = sums if given.isEmpty() else sums.select(margin).join(given, margin, "left").withColumn("w", F.coalesce("w", F.lit(0.0)))
+        scale = found.agg(F.sum("w")).first()[0] or 1.0
+        cells = cells.join(found.select(margin, (F.col("w") / scale * total).alias(f"goal_{margin}")), margin)
     return cells
 
 
@@ -66,7 +82,7 @@ def rake(cells: DataFrame, spark: SparkSession) -> DataFrame:
     """Fit ``cells`` (the margins, ``tokens`` and goals) to the goals; adds ``weight`` (tokens to sample) and ``rate``.
 
     Ends when every group is within TOLERANCE of its goal, or when a round brings the farthest one hardly
-    closer: then the cells' own sizes put some goals out of reach.
+    closer: then the cells' own sizes put some goals out of reach, and :func:`gaps` tells which.
     """
     fitted, last = cells.withColumn("weight", F.col("tokens").cast("double")), float("inf")
     for _ in range(MAX_ROUNDS):
@@ -81,14 +97,25 @@ def rake(cells: DataFrame, spark: SparkSession) -> DataFrame:
         if off <= TOLERANCE or off > 0.9 * last:
             break
         last = off
-    return fitted.select(*MARGINS, "tokens", "weight",
+    return fitted.select(*MARGINS, "tokens", "weight", *(f"goal_{m}" for m in MARGINS),
                          F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(1.0).alias("rate"))
 
 
-def mixture(described: DataFrame, spark: SparkSession) -> DataFrame:
-    """Sampling rate of each (source, language, topic) of documents given by ``describe``."""
+def gaps(fitted: DataFrame) -> DataFrame:
+    """``margin, value, goal, weight, gap`` of every group: the tokens it should give, those it will give, and what is missing."""
+    parts = [fitted.groupBy(F.lit(m).alias("margin"), F.col(m).alias("value"))
+             .agg(F.first(f"goal_{m}").alias("goal"), F.sum("weight").alias("weight")) for m in MARGINS]
+    return reduce(DataFrame.unionByName, parts).withColumn("gap", F.col("goal") - F.col("weight"))
+
+
+def mixture(described: DataFrame, spark: SparkSession, targets: DataFrame | None = None) -> DataFrame:
+    """Sampling rate of each (source, language, topic) of documents given by ``describe``.
+
+    ``targets`` are those of :func:`with_targets`; without them small groups gain (see POWERS). Empty texts have no tokens: they
+    weigh nothing and go with their group, or always stay if it has no tokens. Repeated rows count as often as they occur, and an empty table gives no rates.
+    """
     cells = materialize(described.groupBy(*MARGINS).agg(F.sum("n_tokens").cast("double").alias("tokens")), spark, "cells")
-    return rake(materialize(with_targets(cells), spark, "goals"), spark)
+    return rake(materialize(with_targets(cells, targets), spark, "goals"), spark)
 
 
 def sample(described: DataFrame, rates: DataFrame) -> DataFrame:

@@ -310,3 +310,25 @@ def test_values_of_many_documents_are_copies(spark):
     # A made-up password.
     docs = frame(spark, [f"{i} password=abcdefgh12345" for i in range(11)]).withColumn("source", F.lit("s"))
     assert {(r.n_live, r.n_copied) for r in find_secrets(docs, spark).collect()} == {(0, 1)}
+
+
+def test_mixing_takes_given_targets(spark):
+    rows = [(i, "a b c d", ("en", "de")[i % 2], ("web", "wiki", "code")[i % 3]) for i in range(600)]
+    described = mixing.describe(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    targets = spark.createDataFrame([("source", "web", 3.0), ("source", "wiki", 1.0), ("lang", "en", 9.0), ("lang", "de", 1.0)],
+                                    "margin string, value string, weight double")
+    fitted = mixing.mixture(described, spark, targets)
+    told = {(r.margin, r.value): r for r in mixing.gaps(fitted).collect()}
+    assert {k: round(r.goal) for k, r in told.items()} == {
+        ("source", "web"): 900, ("source", "wiki"): 300, ("source", "code"): 0, ("lang", "en"): 1080, ("lang", "de"): 120, ("topic", "prose"): 1200}
+    # English pages of the web and the wiki hold 400 tokens each, so not all goals can be met, and the gaps say so.
+    assert told["source", "code"].weight == 0 and told["lang", "en"].gap > 200
+    assert all(abs(r.goal - r.weight - r.gap) < 1e-6 for r in told.values())
+
+
+def test_different_names_of_an_item_stay_different(spark):
+    item = "the teacher saw that Tom gave 3 red apples to his friend Bob before school started today"
+    texts = [item, item.replace("Tom", "Eva").replace("Bob", "Max"), item.replace("Tom", "Anna").replace("Bob", "Anna")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.find_leaks(frame(spark, texts), benchmark, spark)
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2]
