@@ -1,8 +1,8 @@
-"""Run one job: ``python -m plantstar JOB FOLDER [--out PATH] [--show N] [--base PATH]``.
+"""Run one job: ``python -m plantstar JOB FOLDER [--out PATH] [--show N] [--base PATH] [--target PATH]``.
 
 FOLDER holds the input tables as ``<name>.parquet``. The result is written as
 Parquet to ``--out`` or its first rows are shown. A streaming job run again with
-the same ``--base`` reads on from where it stopped.
+the same ``--base`` reads on from where it stopped, and a fact job appends to its table under ``--target``.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out")
     p.add_argument("--show", type=int, default=20)
     p.add_argument("--base")
+    p.add_argument("--target")
     args = p.parse_args(argv)
     spark = build_session(f"plantstar-{args.job}")
-    df = getattr(jobs, args.job)(spark, args.folder, **({"base": args.base} if args.base else {}))
+    df = getattr(jobs, args.job)(spark, args.folder, **{k: v for k in ("base", "target") if (v := getattr(args, k))})
     if args.out:
         df.write.mode("error").parquet(args.out)
     else:

@@ -28,10 +28,10 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
-def _stored(spark: SparkSession, rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+def _stored(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Write ``rows`` as a snapshot of ``table`` in a new folder for this run, and return them as written."""
     target = run_dir(spark, "tables")
-    write_snapshot(rows, target, table, "1", partition_by)
+    write_snapshot(rows, target, table, "1")
     written = read_current(spark, target, table)
     return written.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in rows.schema.fields))
 
@@ -79,16 +79,24 @@ def load_dim_product(spark, folder, csv=None):
 
 
 # Facts and rejects
-def fact_stops(spark, folder):
-    return _stored(spark, facts.fact_stops(_wh(spark, folder)), "fact_stops", "fk_data_parada_inicio")
+def _appended(spark: SparkSession, folder: str, name: str, target: str | None) -> DataFrame:
+    """Append to the fact table ``name`` under ``target``, with the surrogate keys kept there; by default to a new table of this run."""
+    wh = _wh(spark, folder)
+    if target:
+        loading.keep_dimensions(wh, target, loading.BUILDS[name][1])
+    return loading.append_fact(wh, name, target or run_dir(spark, "tables"))
+
+
+def fact_stops(spark, folder, target=None):
+    return _appended(spark, folder, "fact_stops", target)
 
 
 def stop_rejects(spark, folder):
     return _stored(spark, facts.stop_rejects(_wh(spark, folder)), "stop_rejects")
 
 
-def fact_scrap(spark, folder):
-    return _stored(spark, facts.fact_scrap(_wh(spark, folder)), "fact_scrap")
+def fact_scrap(spark, folder, target=None):
+    return _appended(spark, folder, "fact_scrap", target)
 
 
 def scrap_rejects(spark, folder):
@@ -99,8 +107,8 @@ def order_payload_rejects(spark, folder):
     return _stored(spark, documents.order_payload_rejects(_wh(spark, folder)["queue_changes"]), "order_payload_rejects")
 
 
-def fact_production(spark, folder):
-    return _stored(spark, facts.fact_production(_wh(spark, folder)), "fact_production", "fk_data_inicio")
+def fact_production(spark, folder, target=None):
+    return _appended(spark, folder, "fact_production", target)
 
 
 def production_rejects(spark, folder):

@@ -9,6 +9,7 @@ among them as soon as their code appears.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -52,7 +53,43 @@ def _production_rows(wh: Warehouse, readings: DataFrame, steps: DataFrame, chose
         X.production_rows(wh, readings.where(~chosen), steps.where(chosen)))
 
 
-# Appending batches -------------------------------------------------------------
+# Appending to named tables -------------------------------------------------------
+
+#: How each fact is built, and the dimensions that it refers to.
+BUILDS: dict[str, tuple[Callable[[Warehouse], DataFrame], tuple[str, ...]]] = {
+    "fact_stops": (X.fact_stops, ("production_unit", "stop_reason")),
+    "fact_scrap": (X.fact_scrap, ("employee", "production_unit", "scrap_reason")),
+    "fact_production": (X.fact_production, X.PRODUCTION_DIMENSIONS),
+}
+
+
+def keep_dimensions(wh: Warehouse, target: str, names: tuple[str, ...]) -> None:
+    """Store the named dimensions under ``target`` and let codes keep the keys that earlier runs stored there."""
+    run_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    wh.prepare(*names)
+    for table, name in DIMENSIONS:
+        if name in names:
+            members = wh.dim(name)
+            if is_folder(wh.spark, f"{target}/{table}"):
+                sk = next(c for c in members.columns if c.startswith("sk_"))
+                members = keep_keys(members, read_current(wh.spark, target, table), "codigo", sk)
+            write_snapshot(members, target, table, run_id)
+            wh.use_dim(name, read_current(wh.spark, target, table))
+
+
+def append_fact(wh: Warehouse, name: str, target: str, batch: str | None = None) -> DataFrame:
+    """Append the fact rows of the run's messages to the table ``name`` under ``target`` and return the whole table.
+
+    Rows that the table holds already are left out, so messages may be loaded again. ``batch`` names the load; one that is recorded
+    already adds nothing.
+    """
+    build, _ = BUILDS[name]
+    rows = build(wh)
+    table = fact_table(wh.spark, target, name, rows.schema)
+    table.append_new(batch or uuid.uuid4().hex, rows)
+    return table.read()
+
+
 
 def _month(time: str) -> Column:
     """First day of a time's calendar month in UTC, whatever the session's time zone."""
@@ -169,11 +206,11 @@ class Refresh:
         self.report: list[tuple[str, int, int, int, int]] = []
 
     def _current(self, table: str, like: DataFrame) -> DataFrame:
-        return self.spark.createDataFrame([], like.schema) if self.first else read_current(self.spark, self.target, table)
+        return self.spark.createDataFrame([], like.schema) if self.first else read_current(self.spark, self.target, table, like.schema)
 
     def _write(self, rows: DataFrame, table: str, partition_by: str | None = None) -> tuple[int, DataFrame]:
         n = write_snapshot(rows, self.target, table, self.run_id, partition_by)
-        return n, self.spark.read.schema(rows.schema).parquet(f"{self.target}/{table}/snapshot={self.run_id}").select(*rows.columns)
+        return n, read_current(self.spark, self.target, table, rows.schema)
 
     def dimensions(self) -> None:
         """Fold new changes into the live rows of the source tables and build all dimensions from them; keys stay."""

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantstar.operators.merge import changed_rows
-from plantstar.session import matching_paths
+from plantstar.session import matching_paths, materialize
 
 COMMIT_SCHEMA = "batch string, folder string, n_rows bigint, committed_at timestamp"
 
@@ -30,6 +30,9 @@ class AppendedTable:
         return (self.spark.read.schema(COMMIT_SCHEMA).json(done) if done
                 else self.spark.createDataFrame([], COMMIT_SCHEMA))
 
+    def holds(self, batch: str) -> bool:
+        return bool(matching_paths(self.spark, f"{self.path}/commits/{batch}/_SUCCESS"))
+
     def read(self) -> DataFrame:
         """All rows of the recorded batches."""
         folders = [r["folder"] for r in self.commits().where("n_rows > 0").select("folder").collect()]
@@ -40,22 +43,26 @@ class AppendedTable:
 
     def append(self, batch: str, rows: DataFrame) -> int:
         """Add ``rows`` as ``batch`` and return their number; a batch that the table already holds adds nothing."""
-        if matching_paths(self.spark, f"{self.path}/commits/{batch}/_SUCCESS"):
+        if self.holds(batch):
             return 0
-        folder, seen = f"{self.path}/data/load={batch}-{uuid.uuid4().hex}", Observation()
-        rows = rows.select(*self.schema.names).observe(seen, F.count(F.lit(1)).alias("rows"))
+        folder, rows = f"{self.path}/data/load={batch}-{uuid.uuid4().hex}", rows.select(*self.schema.names)
         if self.partition_by:
             rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
         else:
             rows.write.parquet(folder)
-        added = int(seen.get.get("rows", 0))
+        added = self.spark.read.schema(self.schema).parquet(folder).count()
         (self.spark.createDataFrame([(batch, folder, added)], "batch string, folder string, n_rows bigint").coalesce(1)
          .withColumn("committed_at", F.current_timestamp()).write.json(f"{self.path}/commits/{batch}"))
         return added
 
     def append_new(self, batch: str, rows: DataFrame) -> int:
-        """Add those distinct ``rows`` that the table lacks, comparing only the partitions that they fall into."""
+        """Add those of ``rows`` (each once) that the table lacks, comparing only the partitions that they fall into."""
+        if self.holds(batch):
+            return 0
         known = self.read()
+        if self.commits().isEmpty():
+            return self.append(batch, rows)
+        rows = materialize(rows, self.spark, "appended")
         if self.partition_by:
             touched = [r[0] for r in rows.select(self.partition_by).distinct().collect()]
             known = known.where(F.col(self.partition_by).isin(touched))

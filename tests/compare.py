@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["plant_changes", "queue_changes", "stop_feed", "scrap_feed", "step_feed", "reading_feed",
-          "consumption_feed", "column_catalog", "employee_dim"]
+          "consumption_feed", "column_catalog", "employee_dim", "shift_plan"]
 
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:
