@@ -47,7 +47,7 @@ _SIBLINGS = frozenset(("li", "dt", "dd", "tr", "td", "th", "option", "p"))
 
 # Quotes count after an equals sign only, and a tag that isn't closed ends where the next one starts.
 _PARTS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|textarea|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>?"
-                    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>?", re.S | re.I)
+                    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>=]++|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>?", re.S | re.I)
 _NAMES = re.compile(r"""(?<![^\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _FACTOR, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
