@@ -1,8 +1,7 @@
 """Warehouse tables over JDBC (SQL Server in production).
 
 Reads are partitioned when a numeric column and bounds are given, so a large
-table is not pulled through one connection. Keyed reads are semi joins: a
-short key list is pushed to the database as ``IN``; a long one is joined in
+table is not pulled through one connection. Keyed reads are semi joins in
 Spark after a partitioned read.
 """
 

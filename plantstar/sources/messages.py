@@ -2,7 +2,7 @@
 
 A log is a Parquet dump of topics (``topic, kafka_partition, kafka_offset,
 kafka_time, msg_key, msg_value``) or, in production, the Kafka source itself
-(see :mod:`plantstar.sources.kafka`). ``(topic, kafka_partition, kafka_offset)``
+(see :func:`plantstar.streaming.sources.kafka_log_stream`). ``(topic, kafka_partition, kafka_offset)``
 identifies a message; dumps may hold exact copies of a message and producers
 may resend a payload under a new offset.
 """
