@@ -10,10 +10,14 @@ linked when their sets have a Jaccard similarity of 0.75 or more.
    them on their rarest pairs (prefix filtering): pairs that belong to one set
    alone are skipped, and a passage that thousands of documents share sits
    behind the prefix.
-3. Sets that meet in a posting form loose groups. Within a group the full
-   shingle sets are compared in blocks of bounded size, and only links that
-   join two clusters are written: a large group of copies yields one link per
-   member, not one per pair.
+3. Sets that meet in a posting form loose groups. A group too large for one
+   block is split again by the same join over its full shingle sets, so that
+   documents made from one form, alike but not linked, never meet: work grows
+   with their number, not with its square.
+4. Within a group, blocks of bounded size count the collisions of each pair of
+   signatures. Pairs with ``MIN_MATCHES`` or more are compared on full sets, and
+   only links that join two clusters are written: a large group of copies
+   yields one link per member, not one per pair.
 """
 
 from __future__ import annotations
@@ -72,15 +76,25 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
+def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), BLOCK_DOCS):
+            part = batch.slice(first, BLOCK_DOCS)
+            items = [i.view(np.int64) for i in shingle_sets(part.column("text"), SHINGLE_WORDS)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(items, pa.list_(pa.int64()))],
+                                             names=["doc_id", "items"])
+
+
 def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = [items.tobytes() for items in shingle_sets(batch.column("text"), SHINGLE_WORDS)]
+        packed = [_signature(items).tobytes() + items.tobytes() for items in shingle_sets(batch.column("text"), SHINGLE_WORDS)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("grp"), batch.column("chunk"),
                                           batch.column("chunks"), pa.array(packed, pa.binary())],
                                          names=["doc_id", "grp", "chunk", "chunks", "items"])
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray], cluster: np.ndarray, queries: np.ndarray) -> list[tuple[int, int]]:
+def _links(ids: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray], cluster: np.ndarray,
+           queries: np.ndarray) -> list[tuple[int, int]]:
     """Links between different clusters that involve a query row; clusters linked on the way count as one."""
     up = {c: c for c in cluster.tolist()}
 
@@ -92,19 +106,15 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], cluster: np.ndarray, queries
 
     if len(up) < 2:
         return []
-    sizes = np.array([len(s) for s in sets])
-    begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    universe, place = np.unique(np.concatenate(sets), return_inverse=True)
-    marked, out = np.zeros(len(universe), np.int64), []
+    out = []
     for i in queries.tolist():
-        own = place[begins[i]: begins[i] + sizes[i]]
-        marked[own] = 1
-        common = np.add.reduceat(marked[place], begins)
-        marked[own] = 0
-        near = np.flatnonzero(100 * common >= THRESHOLD * (sizes + sizes[i] - common))
-        for j in near.tolist():
+        collisions = (signatures == signatures[i]).sum(axis=1)
+        for j in np.flatnonzero(collisions >= MIN_MATCHES).tolist():
             a, b = top(int(cluster[i])), top(int(cluster[j]))
-            if a != b:
+            if a == b:
+                continue
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * common >= THRESHOLD * (len(sets[i]) + len(sets[j]) - common):
                 up[max(a, b)] = min(a, b)
                 out.append((int(ids[i]), int(ids[j])))
     return out
@@ -116,8 +126,9 @@ def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     for _, block in frame.groupby(["grp", "chunk", "other"], sort=False):
         block = block.drop_duplicates("doc_id")
         if len(block) > 1:
-            sets = [np.frombuffer(x, np.uint64) for x in block["items"]]
-            links += _links(block["doc_id"].to_numpy(), sets, block["cluster"].to_numpy(),
+            packed = [np.frombuffer(x, np.uint64) for x in block["items"]]
+            links += _links(block["doc_id"].to_numpy(), np.stack([p[:COORDINATES] for p in packed]),
+                            [p[COORDINATES:] for p in packed], block["cluster"].to_numpy(),
                             np.flatnonzero(block["query"].to_numpy()))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
@@ -151,8 +162,11 @@ def near_duplicates(docs: DataFrame, spark: SparkSession) -> DataFrame:
         heads, ["set_a", "set_b", "n_shingles"]).select("doc_id", "first", "n_shingles"), spark, "members")
     firsts = members.where("doc_id = first").select("doc_id").distinct()
 
-    grouped = _loose_groups(named.join(firsts, "doc_id", "left_semi"), spark)
-    links = _confirmed_links(source, grouped.join(members.select("doc_id", "n_shingles"), "doc_id"), spark)
+    matches = F.lit(MIN_MATCHES)
+    met = _loose_groups(named.join(firsts, "doc_id", "left_semi")
+                        .select("doc_id", F.col("signature").alias("items"), matches.alias("least"), matches.alias("most")), spark)
+    sizes = members.select("doc_id", "n_shingles").distinct()
+    links = _confirmed_links(source, _split_groups(source, met.join(sizes, "doc_id"), sizes, spark), spark)
     copies = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = connected_components(copies.union(links), spark)
     return (signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -176,21 +190,50 @@ def drop_duplicates(docs: DataFrame, found: DataFrame, spark: SparkSession) -> D
                      .dropDuplicates(["doc_id"]))
 
 
-def _loose_groups(signed: DataFrame, spark: SparkSession) -> DataFrame:
-    """``doc_id, grp`` of the sets that share one of their rarest signature coordinates with another set."""
-    posted = signed.select("doc_id", F.explode("signature").alias("token"))
+def _loose_groups(sets: DataFrame, spark: SparkSession) -> DataFrame:
+    """``doc_id, grp`` of the sets that share one of their rarest items with another set.
+
+    ``least`` tells how many ``items`` a set has in common with any set linked to it, and ``most`` how
+    many with one that is no smaller. Of two linked sets the smaller one therefore holds a common item
+    before its last ``most - 1``, and the other one before its last ``least - 1``, from rare to frequent.
+    """
+    posted = sets.select("doc_id", "least", "most", F.explode("items").alias("token"))
     common = posted.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = posted.join(common, "token").groupBy("doc_id").agg(F.collect_list(F.struct("n", "token")).alias("tokens"))
-    prefix = F.slice(F.array_sort("tokens"), F.lit(1), F.size("tokens") - F.lit(MIN_MATCHES - 1))
-    posting = materialize(shared.where(F.size("tokens") >= MIN_MATCHES)
-                          .select("doc_id", F.explode(F.transform(prefix, lambda t: t["token"])).alias("token")),
+    shared = posted.join(common, "token").groupBy("doc_id").agg(
+        F.min("least").alias("least"), F.min("most").alias("most"), F.collect_list(F.struct("n", "token")).alias("tokens"))
+    prefix = F.slice(F.array_sort("tokens"), F.lit(1), F.size("tokens") - F.col("least") + 1)
+    posting = materialize(shared.where(F.size("tokens") >= F.col("least"))
+                          .select("doc_id", (F.size("tokens") - F.col("most")).alias("last"),
+                                  F.posexplode(F.transform(prefix, lambda t: t["token"])).alias("place", "token"))
+                          .select("doc_id", "token", (F.col("place") <= F.col("last")).alias("early")),
                           spark, "postings")
-    heads = posting.groupBy("token").agg(F.min("doc_id").alias("head"))
+    heads = posting.groupBy("token").agg(F.min("doc_id").alias("head"), F.max("early").alias("met")).where("met")
     met = posting.join(heads, "token").where("doc_id <> head").select(F.col("doc_id").alias("a"),
                                                                      F.col("head").alias("b"))
     return connected_components(met, spark).select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
 
 
+def _with_chunks(grouped: DataFrame) -> DataFrame:
+    """``grouped`` with the number of blocks that each group takes."""
+    sizes = grouped.groupBy("grp").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS),
+                                                  F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("chunks"))
+    return grouped.join(sizes, "grp").select("doc_id", "grp", "n_shingles", "chunks")
+
+
+def _split_groups(source: DataFrame, grouped: DataFrame, sizes: DataFrame, spark: SparkSession) -> DataFrame:
+    """The groups with their number of blocks, after those of several blocks are split by their full shingle sets."""
+    grouped = materialize(_with_chunks(grouped), spark, "loose-groups")
+    large = grouped.where("chunks > 1")
+    if large.isEmpty():
+        return grouped
+    sets = (source.join(sent_if_small(large.select("doc_id")), "doc_id").select("doc_id", "text")
+            .mapInArrow(_list_sets, "doc_id long, items array<long>"))
+    size = F.size("items")
+    met = _loose_groups(sets.select("doc_id", "items", F.ceil(size * THRESHOLD / 100).cast("int").alias("least"),
+                                    F.ceil(size * (2 * THRESHOLD) / (100 + THRESHOLD)).cast("int").alias("most")), spark)
+    return grouped.where("chunks = 1").union(_with_chunks(met.join(sizes, "doc_id")))
+
+
 def _confirmed_links(source: DataFrame, grouped: DataFrame, spark: SparkSession) -> DataFrame:
     """Links between sets of one loose group, confirmed on the full sets (``a``, ``b``).
 
@@ -200,9 +243,7 @@ def _confirmed_links(source: DataFrame, grouped: DataFrame, spark: SparkSession)
     group's largest cluster is compared with all documents of the group, so
     no link between two clusters is missed.
     """
-    sizes = grouped.groupBy("grp").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS),
-                                                  F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("chunks"))
-    dealt = materialize(grouped.join(sizes, "grp").select(
+    dealt = materialize(grouped.select(
         "doc_id", "grp", "chunks", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).alias("chunk")), spark, "groups")
     rows = dealt.count()
     if not rows:

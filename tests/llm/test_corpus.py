@@ -79,13 +79,34 @@ def test_documents_of_one_form_are_compared_in_small_tasks(spark, monkeypatch):
         return compare(rows)
 
     monkeypatch.setattr(minhash_dedup, "_blocks", watched)
-    form = sentence(3, 50)
-    found = minhash_dedup.near_duplicates(frame(spark, [f"{form} {sentence(i, 14)}" for i in range(100, 220)]), spark)
-    assert found.where("kept").count() == 120
+    # Longer endings stay apart from each other, but lie so close to the linked short ones that all must be compared.
+    form = sentence(3, 44)
+    texts = [f"{form} own{i} {sentence(i, 5 if i % 2 else 7)}" for i in range(100, 260)]
+    found = minhash_dedup.near_duplicates(frame(spark, texts), spark)
+    assert found.where("kept").count() == 81
     assert max(n for n, _ in tasks) > 8000
     assert all(n / buckets <= 1000 for n, buckets in tasks)
 
 
+def test_compared_rows_grow_with_the_documents_of_one_form(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK_DOCS", 4)
+    compare, compared = minhash_dedup._blocks, []
+
+    def watched(rows):
+        compared.append(rows.count())
+        return compare(rows)
+
+    monkeypatch.setattr(minhash_dedup, "_blocks", watched)
+    form = sentence(3, 50)
+    for n in (60, 240):
+        compared.clear()
+        copies = [f"{form} {sentence(100, 14)} {word}" for word in WORDS[:6]]
+        texts = copies + [f"{form} {sentence(i, 14)}" for i in range(101, 101 + n)]
+        found = minhash_dedup.near_duplicates(frame(spark, texts), spark)
+        assert found.where("kept").count() == n + 1
+        assert sum(compared) <= 4 * len(texts)
+
+
 def test_components_of_a_long_chain(spark, monkeypatch):
     monkeypatch.setattr(components, "LAST_EDGES", 0)
     edges = spark.range(1, 40).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 100L, 90L"))
