@@ -171,6 +171,51 @@ def scrap_rejects(wh: Warehouse) -> DataFrame:
         "codigo_operador", "codigo_unidade_producao", "codigo_refugo", "refugo_quantidade")
 
 
+# Consumption -----------------------------------------------------------------
+
+CONSUMPTION_DIMENSIONS = ("production_unit", "product", "shift")
+
+
+def consumption_checked(wh: Warehouse) -> DataFrame:
+    """Every consumption posting (positions once) with its keys and ``reject`` = first failing check.
+
+    Postings name their unit by its id in the source system, not by its code.
+    """
+    wh.prepare(*CONSUMPTION_DIMENSIONS)
+    ev = parse_feed(unique_positions(wh["consumption_feed"]), "consumption")
+    units = wh.dim("production_unit").where("natural_key is not null").groupBy(
+        F.col("natural_key").cast("string").alias("unit_id")).agg(F.min("sk_unidade_producao").alias("sk_unidade_producao"))
+    ev = _lookup_join(ev, units, "unidade_producao_id", "unit_id")
+    ev = _lookup_join(ev, wh.product_keys(), "codigo_produto")
+    ev = _lookup_join(ev, wh.shift_keys(), "turno_codigo_arg")
+    ev = ev.withColumn("fk_data_consumo", date_key("data"))
+    return ev.withColumn("reject", first_failure([
+        ("bad_message", ~F.col("is_object")),
+        ("null_order", F.col("ordem_producao").isNull()),
+        ("bad_date", F.col("data").isNull()),
+        ("unknown_unit", F.col("sk_unidade_producao").isNull()),
+        ("unknown_product", F.col("sk_produto").isNull()),
+        ("unknown_shift", F.col("sk_turno").isNull()),
+        ("outside_calendar", F.col("fk_data_consumo").isNull()),
+    ]))
+
+
+def fact_consumption(wh: Warehouse) -> DataFrame:
+    """Material taken for production orders; a posting that was sent again counts once."""
+    return consumption_checked(wh).where(F.col("reject").isNull()).select(
+        F.col("sk_unidade_producao").alias("fk_unidade_producao"), F.col("sk_produto").alias("fk_produto_producao"),
+        F.col("sk_turno").alias("fk_turno_producao"), "fk_data_consumo", clock_text("data").alias("hora_consumo"),
+        F.col("ordem_producao").alias("nr_producao"), "etiqueta_codigo", "origem", "destino", "quantidade",
+        "quantidade_peca").distinct()
+
+
+def consumption_rejects(wh: Warehouse) -> DataFrame:
+    """Consumption postings that the fact cannot load, with the first check they fail."""
+    return consumption_checked(wh).where(F.col("reject").isNotNull()).select(
+        "kafka_partition", "kafka_offset", F.col("reject").alias("reason"), "ordem_producao", "unidade_producao_id",
+        "codigo_produto", "turno_codigo_arg")
+
+
 # Production ------------------------------------------------------------------
 
 PRODUCTION_DIMENSIONS = ("production_unit", "product", "attribute", "cycle_step", "shift", "employee")

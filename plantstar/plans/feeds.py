@@ -208,10 +208,12 @@ FEED_TABLES = ("stop_feed", "scrap_feed", "step_feed", "reading_feed", "consumpt
 
 def resent_messages(wh: Warehouse) -> DataFrame:
     """Payloads sent more than once per topic: copies, first position and time span."""
-    parts = [unique_positions(wh[t]).where(F.col("msg_value").isNotNull())
-             .select("topic", "kafka_partition", "kafka_offset", "kafka_time", "msg_value") for t in FEED_TABLES]
+    # Digests stand for the payloads, so that only they are shuffled.
+    parts = [wh[t].where(F.col("msg_value").isNotNull())
+             .select("topic", "kafka_partition", "kafka_offset", "kafka_time", F.unhex(F.sha2("msg_value", 256)).alias("digest"))
+             .distinct() for t in FEED_TABLES]
     allv = reduce(DataFrame.unionByName, parts)
-    g = allv.groupBy("topic", "msg_value").agg(
+    g = allv.groupBy("topic", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("kafka_partition", "kafka_offset")).alias("_first"),
         F.min("kafka_time").alias("_t0"), F.max("kafka_time").alias("_t1"))
     return g.where(F.col("copies") >= 2).select(

@@ -111,6 +111,14 @@ def fact_production(spark, folder, target=None):
     return _appended(spark, folder, "fact_production", target)
 
 
+def fact_consumption(spark, folder, target=None):
+    return _appended(spark, folder, "fact_consumption", target)
+
+
+def consumption_rejects(spark, folder):
+    return _stored(spark, facts.consumption_rejects(_wh(spark, folder)), "consumption_rejects")
+
+
 def production_rejects(spark, folder):
     return _stored(spark, facts.production_rejects(_wh(spark, folder)), "production_rejects")
 
@@ -140,6 +148,10 @@ def oee_by_unit_day(spark, folder):
     return reports.oee_by_unit_day(_wh(spark, folder))
 
 
+def order_scrap_overrun(spark, folder):
+    return reports.order_scrap_overrun(_wh(spark, folder))
+
+
 def scrap_drivers_by_attribute(spark, folder):
     return reports.scrap_drivers_by_attribute(_wh(spark, folder))
 

@@ -37,6 +37,8 @@ FEEDS = {"stop_feed": ("stop", STOP_FIELDS), "scrap_feed": ("scrap", SCRAP_FIELD
 #: Facts: the feed whose messages they count, and the date key they are partitioned by.
 FACTS = {"fact_stops": ("stop_feed", "fk_data_parada_inicio"), "fact_scrap": ("scrap_feed", "fk_data_refugo"),
          "fact_production": ("reading_feed", "fk_data_inicio")}
+#: The date key that each fact table is partitioned by.
+DATE_KEYS = {**{name: key for name, (_, key) in FACTS.items()}, "fact_consumption": "fk_data_consumo"}
 
 
 def _stop_rows(wh: Warehouse, stops: DataFrame) -> DataFrame:
@@ -60,6 +62,7 @@ BUILDS: dict[str, tuple[Callable[[Warehouse], DataFrame], tuple[str, ...]]] = {
     "fact_stops": (X.fact_stops, ("production_unit", "stop_reason")),
     "fact_scrap": (X.fact_scrap, ("employee", "production_unit", "scrap_reason")),
     "fact_production": (X.fact_production, X.PRODUCTION_DIMENSIONS),
+    "fact_consumption": (X.fact_consumption, X.CONSUMPTION_DIMENSIONS),
 }
 
 
@@ -113,7 +116,7 @@ def append_month(wh: Warehouse, events: Mapping[str, DataFrame], target: str, mo
 
 def fact_table(spark: SparkSession, target: str, name: str, schema: StructType) -> AppendedTable:
     """A fact table that grows by batches, partitioned by its date key."""
-    return AppendedTable(spark, target, name, schema, FACTS[name][1])
+    return AppendedTable(spark, target, name, schema, DATE_KEYS[name])
 
 
 def append_all_months(wh: Warehouse, target: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantstar.functions.documents import explode_orders
 from plantstar.functions.text import decimal_comma_number, grouped_decimal_number
 from plantstar.functions.timefmt import elapsed_seconds, key_to_date, plant_timestamp
 from plantstar.operators.hierarchy import parent_chains
@@ -14,6 +15,8 @@ from plantstar.operators.intervals import covered_seconds, merge_touching, split
 from plantstar.operators.ordering import number_rows
 from plantstar.plans import facts as X
 from plantstar.plans.context import Warehouse
+from plantstar.plans.dimensions import queue_rows
+from plantstar.sources.cdc import VERSION_ORDER
 from plantstar.sources.messages import feed_rows, parse_feed, unique_payloads
 
 
@@ -182,6 +185,36 @@ def order_scrap_ratio(wh: Warehouse) -> DataFrame:
     return out.select("nr_producao", "qtde_produzir", "scrap_quantity", ratio.alias("scrap_ratio"))
 
 
+def order_scrap_overrun(wh: Warehouse) -> DataFrame:
+    """The scrap posting with which each order first passed the scrap that its document plans for.
+
+    Postings are summed for each order and hour first. Running totals over those few sums tell what came before each
+    hour, so only the postings of one hour are ever put in order together, however many an order has.
+    """
+    orders = explode_orders(queue_rows(wh["queue_changes"]).where(F.col("orders").isNotNull()), list(VERSION_ORDER))
+    latest = (orders.where("order.numeroOrdem is not null").groupBy(F.col("order.numeroOrdem").alias("nr_producao"))
+              .agg(F.max(F.struct(*VERSION_ORDER, "order_pos", F.col("order.qtdeProduzir").cast("decimal(18,0)").alias("planned"),
+                                  F.col("order.percentualRefugoPrevisto").alias("percent"))).alias("_o")))
+    tolerated = latest.select("nr_producao", (F.col("_o.planned") * (F.col("_o.percent") * F.expr("0.01BD"))).alias("tolerance")
+                              ).where("tolerance is not null")
+    postings = (feed_rows(wh["scrap_feed"], "scrap", payloads_once=True, with_position=True)
+                .withColumn("q", grouped_decimal_number("refugo_quantidade", exact=True))
+                .where("q is not null and data_apontamento is not null")
+                .withColumnRenamed("nr_ordem_producao", "nr_producao").withColumn("hour", F.date_trunc("hour", "data_apontamento")))
+    earlier = Window.partitionBy("nr_producao").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (postings.groupBy("nr_producao", "hour").agg(F.sum("q").alias("total"))
+             .select("nr_producao", "hour", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before")))
+    moment = ["data_apontamento", "kafka_partition", "kafka_offset"]
+    so_far = Window.partitionBy("nr_producao", "hour").orderBy(*moment).rowsBetween(Window.unboundedPreceding, 0)
+    running = (postings.join(tolerated, "nr_producao").withColumn("in_hour", F.sum("q").over(so_far))
+               .join(hours, ["nr_producao", "hour"]).withColumn("loss", F.col("before") + F.col("in_hour")))
+    first = running.where("loss > tolerance").groupBy("nr_producao").agg(
+        F.min(F.struct(*moment, "codigo_unidade_producao", "codigo_refugo", "tolerance", "loss")).alias("_p"))
+    return first.select("nr_producao", "_p.data_apontamento", "_p.codigo_unidade_producao", "_p.codigo_refugo",
+                        F.col("_p.tolerance").cast("double").alias("tolerance_quantity"),
+                        F.col("_p.loss").cast("double").alias("loss_quantity"))
+
+
 def scrap_drivers_by_attribute(wh: Warehouse) -> DataFrame:
     """How far each process attribute's mean reading in an order goes along with the order's share of scrap.
 

@@ -115,7 +115,8 @@ FEED_TOPICS = {
 #: Only the fields the jobs read are declared; the rest of a document is ignored.
 ORDER_DOCUMENT_DDL = (
     "array<struct<statusOrdem:string, turno:string, numeroOrdem:string, centroDeTrabalho:string, "
-    "rgMaterial:string, descricaoProduto:string, qtdeProduzir:bigint, qtdeRefugo:bigint, inicio:string, "
+    "rgMaterial:string, descricaoProduto:string, qtdeProduzir:bigint, qtdeRefugo:bigint, "
+    "percentualRefugoPrevisto:decimal(12,6), inicio:string, "
     "fim:string, seq:array<struct<operacoes:array<struct<oper:string, "
     "componentes:array<struct<componente:string, denominacao:string, qtdeNecessaria:double, um:string>>>>>>>>"
 )
