@@ -170,3 +170,17 @@ def test_both_logs_are_staged_whatever_their_topics(spark):
     assert {r.topic: (r.n_rows, r.typed) for r in jobs.stage_cdc_topics(spark, folder).collect()} == {
         "mes.plantdb.dbo.dw_employee": (1, True), "mes_.plantdb.dbo.dw_employee": (2, True),
         "mes.plantdb.dbo.dw_shift": (1, True), "mes.plantdb.dbo.other": (1, False)}
+
+
+def test_consumption_rejects_name_the_first_failure(spark):
+    good = {"ordem_producao": "1", "data": "2024-01-05 10:00:00", "unidade_producao_id": "0", "codigo_produto": "77",
+            "turno_codigo_arg": "T1", "quantidade": -2.5, "quantidade_peca": 3}
+    cases = [None, "[1]", good | {"ordem_producao": None}, good | {"data": "0000-00-00 00:00:00"}, good | {"unidade_producao_id": "00"},
+             good | {"codigo_produto": "077"}, good | {"turno_codigo_arg": "t1"}, good | {"data": "1999-01-05 10:00:00"}, good, good]
+    shift = log(spark, "mes_.plantdb.dbo.dw_shift", [envelope("dw_shift", "c", None, {"id": 1, "code": "T1"}, 1)])
+    wh = Warehouse(spark, {"plant_changes": unit(spark, ["M1"]).union(shift),
+                           "consumption_feed": log(spark, "mes2.shopfloor.consumo", cases)})
+    wh.use_dim("product", spark.createDataFrame([(5, "77")], "sk_produto long, codigo string"))
+    assert {r.kafka_offset: r.reason for r in facts.consumption_rejects(wh).collect()} == dict(enumerate(
+        ["bad_message", "bad_message", "null_order", "bad_date", "unknown_unit", "unknown_product", "unknown_shift", "outside_calendar"]))
+    assert [(r.fk_produto_producao, r.fk_data_consumo, r.quantidade) for r in facts.fact_consumption(wh).collect()] == [(5, 20240105, -2.5)]
