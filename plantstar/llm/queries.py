@@ -98,7 +98,7 @@ def quality_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by how much more it reads like documents labelled good than like the rest."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     good = labels.where((F.col("quality") == 1) & ~toxicity.in_fold("doc_id"))
-    return lm_scoring.score(docs, lm_scoring.train(docs, good, spark), spark)
+    return lm_scoring.score_trained(lm_scoring.train(docs, good, spark))
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Operators on text corpora against brute force on small rows; all texts are made up for these tests."""
 
+import math
 import os
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -213,6 +215,33 @@ def test_language_model_prefers_its_target(spark):
     assert {r.score for r in lm_scoring.score(frame(spark, ODD[:2]), counts, spark).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("frequent", [lm_scoring.FREQUENT, 3])
+def test_language_models_count_every_word_pair(spark, monkeypatch, frequent):
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    texts = [*ODD, *(sentence(i, 40) for i in range(30)), "A b a B a", "b"]
+    target = set(range(3, len(texts), 3))
+    trained = lm_scoring.train(frame(spark, texts, 0), spark.createDataFrame([(i,) for i in target], "doc_id long"), spark)
+    words = [[w for w in re.split("[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if w] for t in texts]
+    seen, both = ([Counter(), Counter()] for _ in range(2))
+    for i, w in enumerate(words):
+        seen[i in target].update(w)
+        both[i in target].update(zip(w, w[1:]))
+    size, unseen = [sum(c.values()) for c in seen], 1 / len(set(seen[0]) | set(seen[1]))
+
+    def loss(w, side):
+        scale, k = (1 if side else size[1] / size[0]), lm_scoring.BACKOFF
+        alone = [(seen[side][x] * scale + k * unseen) / (size[1] + k) for x in w]
+        pairs = [(both[side][a, b] * scale + k * p) / (seen[side][a] * scale + k) for a, b, p in zip(w, w[1:], alone[1:])]
+        return -sum(map(math.log, alone[:1] + pairs)) / max(len(w), 1)
+
+    for rows in (lm_scoring.score_trained(trained), lm_scoring.score(frame(spark, texts, 0), trained, spark)):
+        found = {r.doc_id: r for r in rows.collect()}
+        assert len(found) == len(texts)
+        for i, w in enumerate(words):
+            assert found[i].n_tokens == len(w)
+            assert (found[i].target_loss, found[i].background_loss) == pytest.approx((loss(w, 1), loss(w, 0)), rel=1e-4)
+
+
 def test_page_text_drops_templates_and_marked_parts(spark):
     page = ("<html><head><title>t</title></head><body><header>top</header><div>Site box &amp; more</div><nav>menu</nav>"
             "<div><h1>T {0}</h1><p>One <b>bo</b>ld &lt;x&gt;<br>two {0}<p>three words {1}</div>"
