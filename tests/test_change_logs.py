@@ -157,3 +157,13 @@ def test_scrap_forecast_tracks_final_totals(spark):
     assert abs(running.forecast_final_scrap - 10) < 2
     finished = [r for k, r in rows.items() if k != "O059"]
     assert all(abs(r.forecast_final_scrap - r.scrap_so_far) < 1e-9 for r in finished)
+
+
+def test_usual_stop_durations_leave_the_own_fold_out(spark):
+    from plantstar.plans.models import USUAL_WEIGHT, with_usual_label
+    rows = [("a", 0, 1.0, True), ("a", 1, 3.0, True), ("a", 1, 9.0, False), ("b", 2, 5.0, False)]
+    data = spark.createDataFrame(rows, "code string, fold int, label double, train boolean").withColumn("mean_label", F.lit(2.0))
+    found = {(r.code, r.fold, r.train): r.code_usual for r in with_usual_label(data, F.col("train"), "code").collect()}
+    k = USUAL_WEIGHT
+    assert found == {("a", 0, True): (3 + 2 * k) / (1 + k), ("a", 1, True): (1 + 2 * k) / (1 + k),
+                     ("a", 1, False): (4 + 2 * k) / (2 + k), ("b", 2, False): 2.0}
