@@ -62,8 +62,9 @@ BUILDS: dict[str, tuple[Callable[[Warehouse], DataFrame], tuple[str, ...]]] = {
     "fact_stops": (X.fact_stops, ("production_unit", "stop_reason")),
     "fact_scrap": (X.fact_scrap, ("employee", "production_unit", "scrap_reason")),
     "fact_production": (X.fact_production, X.PRODUCTION_DIMENSIONS),
-    "fact_consumption": (X.fact_consumption, X.CONSUMPTION_DIMENSIONS),
 }
+#: Facts that append to a named table but are not loaded month by month.
+OTHER_BUILDS = {"fact_consumption": (X.fact_consumption, X.CONSUMPTION_DIMENSIONS)}
 
 
 def keep_dimensions(wh: Warehouse, target: str, names: tuple[str, ...]) -> None:
@@ -86,7 +87,7 @@ def append_fact(wh: Warehouse, name: str, target: str, batch: str | None = None)
     Rows that the table holds already are left out, so messages may be loaded again. ``batch`` names the load; one that is recorded
     already adds nothing.
     """
-    build, _ = BUILDS[name]
+    build, _ = (BUILDS | OTHER_BUILDS)[name]
     rows = build(wh)
     table = fact_table(wh.spark, target, name, rows.schema)
     table.append_new(batch or uuid.uuid4().hex, rows)
