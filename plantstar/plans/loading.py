@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantstar.operators.keys import keep_keys
-from plantstar.operators.merge import changed_rows
 from plantstar.plans import facts as X
 from plantstar.plans.context import DIMENSION_SOURCES, Warehouse
 from plantstar.plans.warehouse import DIMENSIONS
@@ -41,12 +41,18 @@ FACTS = {"fact_stops": ("stop_feed", "fk_data_parada_inicio"), "fact_scrap": ("s
 DATE_KEYS = {**{name: key for name, (_, key) in FACTS.items()}, "fact_consumption": "fk_data_consumo"}
 
 
-def _stop_rows(wh: Warehouse, stops: DataFrame) -> DataFrame:
-    return X.stop_fact_rows(X.check_stops(wh, stops.withColumn("is_object", F.lit(True))))
+def _events(messages: DataFrame, feed: str, *keep: str) -> DataFrame:
+    """Parsed events of a feed. Copies of a message stay: facts hold each row once, so messages need no shuffle of their own."""
+    kind, fields = FEEDS[feed]
+    return parse_feed(messages.where(F.col("msg_value").isNotNull()), kind, keep).where("is_object").select(*fields, *keep)
 
 
-def _scrap_rows(wh: Warehouse, postings: DataFrame) -> DataFrame:
-    return X.scrap_fact_rows(X.check_scrap(wh, postings.withColumn("is_object", F.lit(True))))
+def _stop_rows(wh: Warehouse, stops: DataFrame, *keep: str) -> DataFrame:
+    return X.stop_fact_rows(X.check_stops(wh, stops.withColumn("is_object", F.lit(True))), False, *keep)
+
+
+def _scrap_rows(wh: Warehouse, postings: DataFrame, *keep: str) -> DataFrame:
+    return X.scrap_fact_rows(X.check_scrap(wh, postings.withColumn("is_object", F.lit(True))), *keep)
 
 
 def _production_rows(wh: Warehouse, readings: DataFrame, steps: DataFrame, chosen: Column) -> DataFrame:
@@ -55,6 +61,13 @@ def _production_rows(wh: Warehouse, readings: DataFrame, steps: DataFrame, chose
         X.production_rows(wh, readings.where(~chosen), steps.where(chosen)))
 
 
+def _side_by_side(work: Callable, items) -> list:
+    """``work`` of every item, in order; the items' Spark jobs run side by side."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(work, items))
+
+
 # Appending to named tables -------------------------------------------------------
 
 #: How each fact is built, and the dimensions that it refers to.
@@ -210,7 +223,7 @@ class Refresh:
         self.report: list[tuple[str, int, int, int, int]] = []
 
     def _current(self, table: str, like: DataFrame) -> DataFrame:
-        return self.spark.createDataFrame([], like.schema) if self.first else read_current(self.spark, self.target, table, like.schema)
+        return like.limit(0) if self.first else read_current(self.spark, self.target, table, like.schema)
 
     def _write(self, rows: DataFrame, table: str, partition_by: str | None = None) -> tuple[int, DataFrame]:
         n = write_snapshot(rows, self.target, table, self.run_id, partition_by)
@@ -218,55 +231,73 @@ class Refresh:
 
     def dimensions(self) -> None:
         """Fold new changes into the live rows of the source tables and build all dimensions from them; keys stay."""
-        for log in ("plant_changes", "queue_changes"):
-            tables = set().union(*(s.get(log, set()) for s in DIMENSION_SOURCES.values()))
-            new = live_images(self.wh[log].where(table_of_topic().isin(*tables)))
-            best = F.max(F.struct(*VERSION_ORDER, "value")).alias("_b")
-            live = (new.unionByName(self._current(f"live_{log}", new)).groupBy("table", "id").agg(best).select("table", "id", "_b.*"))
-            self.wh.use_live(log, self._write(live, f"live_{log}")[1])
+        _side_by_side(self._live, ("plant_changes", "queue_changes"))
         self.wh.prepare(*(name for _, name in DIMENSIONS))
-        for table, name in DIMENSIONS:
-            built = self.wh.dim(name)
-            before = self._current(table, built)
-            sk = next(c for c in built.columns if c.startswith("sk_"))
-            n, after = self._write(built if self.first else keep_keys(built, before, "codigo", sk), table)
-            self.old.use_dim(name, before)
-            self.wh.use_dim(name, after)
-            self.report.append((table, before.count(), n, *_differences(before.drop(sk), after.drop(sk))))
-
-    def _events(self, feed: str) -> DataFrame:
-        """All parsed events of a feed, old and new; ``is_new`` marks those of this run."""
-        kind, fields = FEEDS[feed]
-        rows = X.readable(self.wh[feed], kind, fields).distinct().withColumn("run", F.lit(self.run_id))
+        self.report += _side_by_side(self._dimension, DIMENSIONS)
+        used = sorted({dim for references in REFERENCES.values() for _, dim, _ in references})
+        self.seen = {dim: (_members(self.old.dim(dim), dim), _members(self.wh.dim(dim), dim)) for dim in used}
+        self.changed = dict(zip(used, _side_by_side(
+            lambda dim: materialize(_changed_codes(*self.seen[dim]), self.spark, f"changed-{dim}"), used)))
+
+    def _live(self, log: str) -> None:
+        tables = set().union(*(s.get(log, set()) for s in DIMENSION_SOURCES.values()))
+        new = live_images(self.wh[log].where(table_of_topic().isin(*tables)))
+        best = F.max(F.struct(*VERSION_ORDER, "value")).alias("_b")
+        live = (new.unionByName(self._current(f"live_{log}", new)).groupBy("table", "id").agg(best).select("table", "id", "_b.*"))
+        self.wh.use_live(log, self._write(live, f"live_{log}")[1])
+
+    def _dimension(self, named: tuple[str, str]) -> tuple[str, int, int, int, int]:
+        table, name = named
+        built = self.wh.dim(name)
+        before = self._current(table, built)
+        sk = next(c for c in built.columns if c.startswith("sk_"))
+        n, after = self._write(built if self.first else keep_keys(built, before, "codigo", sk), table)
+        self.old.use_dim(name, before)
+        self.wh.use_dim(name, after)
+        return table, before.count(), n, *_differences(before.drop(sk), after.drop(sk))
+
+    def _all_events(self, feed: str, references: list[tuple[str, str, str]]) -> DataFrame:
+        """All parsed events of a feed; ``chosen`` marks those of this run and earlier ones with a changed code."""
+        rows = _events(self.wh[feed], feed)
+        if feed == "step_feed":
+            rows = rows.distinct()  # each would pair with all readings of its id
+        rows = rows.withColumn("run", F.lit(self.run_id))
         parsed = AppendedTable(self.spark, self.target, f"parsed_{feed}", rows.schema)
         parsed.append(self.run_id, rows)
-        return parsed.read().withColumn("is_new", F.col("run") == self.run_id).drop("run")
-
-    def fact(self, name: str, rows_of: Callable[[Warehouse, list[DataFrame], Column], DataFrame], feeds: list[str]) -> None:
-        """Replace a fact table by the rows that no change touches and those worked out again or new."""
-        seen = {dim: (_members(self.old.dim(dim), dim), _members(self.wh.dim(dim), dim)) for _, dim, _ in REFERENCES[name]}
-        changed = {dim: materialize(_changed_codes(*pair), self.spark, f"changed-{dim}") for dim, pair in seen.items()}
-        events = []
-        for feed in feeds:
-            rows = self._events(feed)
-            codes = [(field, changed[dim].select("code")) for _, dim, field in REFERENCES[name] if field in rows.columns]
-            events.append(_holds(rows, codes).withColumn("chosen", F.col("hit") | F.col("is_new")).drop("hit", "is_new"))
-        date_key = FACTS[name][1]
-        again = materialize(rows_of(self.wh, events, F.col("chosen")).distinct(), self.spark, name)
-        before = self._current(name, again)
-        marked = _holds(before, [(fk, changed[dim].where("sk is not null").select("sk")) for fk, dim, _ in REFERENCES[name]])
-        kept, removed = marked.where("not hit").drop("hit"), marked.where("hit").drop("hit")
-        days = [r[0] for r in again.select(date_key).distinct().collect()]
-        added = materialize(changed_rows(again, kept.where(F.col(date_key).isin(days)), again.columns), self.spark, f"{name}-added")
-        n, _ = self._write(kept.unionByName(added), name, date_key)
+        events, is_new = parsed.read(), F.col("run") == self.run_id
+        codes = [(field, self.changed[dim].select("code")) for _, dim, field in references if field in rows.columns]
+        return (events.where(is_new).withColumn("hit", F.lit(True)).unionByName(_holds(events.where(~is_new), codes))
+                .withColumnRenamed("hit", "chosen").drop("run"))
+
+    def fact(self, name: str, rows_of: Callable[[Warehouse, list[DataFrame], Column], DataFrame], feeds: list[str],
+             ) -> tuple[str, int, int, int, int]:
+        """Replace a fact table by the rows that no change touches and those worked out again or new; return its line of the report."""
+        events = _side_by_side(lambda feed: self._all_events(feed, REFERENCES[name]), feeds)
+        rows = rows_of(self.wh, events, F.col("chosen"))
+        before = self._current(name, rows)
+        marked = _holds(before, [(fk, self.changed[dim].where("sk is not null").select("sk")) for fk, dim, _ in REFERENCES[name]])
+        kept, removed = marked.where("not hit").drop("hit"), materialize(marked.where("hit").drop("hit"), self.spark, f"{name}-removed")
+        n, after = self._write(kept.unionByName(rows).distinct(), name, FACTS[name][1])
+        n_before, n_gone = before.count(), 0 if removed.isEmpty() else self._gone(name, removed, before, after)
+        return name, n_before, n, n - n_before + n_gone, n_gone
+
+    def _gone(self, name: str, removed: DataFrame, before: DataFrame, after: DataFrame) -> int:
+        """How many rows of ``before`` have no equal in ``after``, by the codes that their keys stand for.
+
+        Only rows that agree with a removed one in all other columns can differ, so no others are compared.
+        """
+        keys = {fk for fk, _, _ in REFERENCES[name]}
+        others = F.xxhash64(*(c for c in removed.columns if c not in keys))
+        alike = removed.select(others.alias("_others")).distinct()
 
         def named(rows: DataFrame, side: int) -> DataFrame:
+            rows = rows.join(alike, others == F.col("_others"), "left_semi")
             for fk, dim, _ in REFERENCES[name]:
-                member = seen[dim][side].select(F.col("sk").alias(fk), F.col("member").alias(f"{fk}_code"))
+                member = self.seen[dim][side].select(F.col("sk").alias(fk), F.col("member").alias(f"{fk}_code"))
                 rows = rows.join(member, fk, "left").drop(fk)
             return rows
 
-        self.report.append((name, before.count(), n, *_differences(named(removed, 0), named(added, 1))))
+        return _differences(named(before, 0), named(after, 1))[1]
 
 
 def refresh_with(spark: SparkSession, target: str, messages: Mapping[str, DataFrame], run_id: str) -> DataFrame:
@@ -282,9 +313,11 @@ def refresh_with(spark: SparkSession, target: str, messages: Mapping[str, DataFr
     """
     run = Refresh(spark, target, messages, run_id)
     run.dimensions()
-    run.fact("fact_stops", lambda wh, e, chosen: _stop_rows(wh, e[0].where(chosen)), ["stop_feed"])
-    run.fact("fact_scrap", lambda wh, e, chosen: _scrap_rows(wh, e[0].where(chosen)), ["scrap_feed"])
-    run.fact("fact_production", lambda wh, e, chosen: _production_rows(wh, *e, chosen), ["reading_feed", "step_feed"])
+    run.report += _side_by_side(lambda fact: run.fact(*fact), [
+        ("fact_stops", lambda wh, e, chosen: _stop_rows(wh, e[0].where(chosen)), ["stop_feed"]),
+        ("fact_scrap", lambda wh, e, chosen: _scrap_rows(wh, e[0].where(chosen)), ["scrap_feed"])])
+    # Last, as its table tells later runs that the first one ended.
+    run.report.append(run.fact("fact_production", lambda wh, e, chosen: _production_rows(wh, *e, chosen), ["reading_feed", "step_feed"]))
     return spark.createDataFrame(run.report, "table_name string, n_before bigint, n_after bigint, n_added bigint, n_removed bigint")
 
 

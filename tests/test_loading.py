@@ -158,6 +158,12 @@ def test_odd_order_documents(spark):
         1: "not_an_array", 3: "not_an_array", 5: "null_data", 6: "bad_base64", 7: "bad_utf8"}
 
 
+def test_order_documents_are_decoded_once(spark):
+    queue = log(spark, DB + "dw_integration_queue", [envelope("dw_integration_queue", "c", None, {"id": 1, "data": "W10="}, 1)])
+    plan = flatten_order_payload(queue)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("base64") == 1
+
+
 def test_both_logs_are_staged_whatever_their_topics(spark):
     shifts = [envelope("dw_shift", "c", None, {"id": 1, "code": "T1"}, 1)]
     people = [envelope("dw_employee", "c", None, {"id": 1, "re": "1"}, 1)]
