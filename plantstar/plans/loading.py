@@ -1,6 +1,6 @@
 """Loads that bring fact tables and the whole warehouse up to date with newly arrived messages.
 
-Appending loads (:func:`append_month`) add a batch's rows to tables with fixed names. An incremental refresh
+Appending loads (:func:`append_months`) add a batch's rows to tables with fixed names. An incremental refresh
 (:func:`refresh_with`) also follows changes of the master data: it finds the business codes whose members changed, takes
 out the facts that refer to them, and works those out again together with the new messages. Events rejected earlier are
 among them as soon as their code appears.
@@ -26,7 +26,7 @@ from plantstar.session import is_folder, materialize
 from plantstar.sinks.appends import AppendedTable
 from plantstar.sinks.files import read_current, write_snapshot
 from plantstar.sources.cdc import VERSION_ORDER, live_images, table_of_topic
-from plantstar.sources.messages import parse_feed, unique_positions
+from plantstar.sources.messages import parse_feed
 
 STOP_FIELDS = ["ordem_producao", "unidade_producao", "parada_codigo", "data_inicio", "data_fim"]
 SCRAP_FIELDS = ["data_apontamento", "refugo_quantidade", "nr_ordem_producao", "codigo_refugo", "codigo_unidade_producao",
@@ -113,19 +113,21 @@ def _month(time: str) -> Column:
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")), "month")
 
 
-def append_month(wh: Warehouse, events: Mapping[str, DataFrame], target: str, month: _dt.date) -> dict[str, int]:
-    """Append what the messages of one month add to each fact table; a month that is loaded already adds nothing.
+def append_months(table: AppendedTable, rows: DataFrame, months: list[_dt.date]) -> dict[_dt.date, int]:
+    """Append fact rows month by month and return what each month added; a month that is loaded already adds nothing.
 
-    ``events`` holds the parsed feeds with their ``batch_month``. A reading may wait for a step of a later month, so
-    pairs of which either side is new are loaded.
+    ``rows`` have the ``batch_month`` from which they can be loaded. Repeated rows belong to the first month that is still to be
+    loaded, and those that the table holds to none, so one grouping of all rows settles what every month adds.
     """
-    arrived = {name: rows.where(F.col("batch_month") <= F.lit(month)) for name, rows in events.items()}
-    is_new = F.col("batch_month") == F.lit(month)
-    rows = {"fact_stops": _stop_rows(wh, arrived["stop_feed"].where(is_new)),
-            "fact_scrap": _scrap_rows(wh, arrived["scrap_feed"].where(is_new)),
-            "fact_production": _production_rows(wh, arrived["reading_feed"], arrived["step_feed"], is_new)}
-    return {name: fact_table(wh.spark, target, name, rows[name].schema).append_new(str(month), rows[name].distinct())
-            for name in FACTS}
+    left = [month for month in months if not table.holds(str(month))]
+    if not left:
+        return dict.fromkeys(months, 0)
+    to_load = F.col("batch_month").isin(left)
+    held = table.read().withColumn("batch_month", F.lit(min(months) - _dt.timedelta(days=1)))
+    first = (rows.where(to_load).unionByName(held).groupBy(*table.schema.names)
+             .agg(F.min("batch_month").alias("batch_month")).where(to_load))
+    new = materialize(first, table.spark, "months", "batch_month")
+    return {month: table.append(str(month), new.where(F.col("batch_month") == F.lit(month))) for month in months}
 
 
 def fact_table(spark: SparkSession, target: str, name: str, schema: StructType) -> AppendedTable:
@@ -140,19 +142,29 @@ def append_all_months(wh: Warehouse, target: str) -> DataFrame:
     """
     wh.prepare("employee", "scrap_reason", "stop_reason", *X.PRODUCTION_DIMENSIONS)
     events, counts = {}, []
-    for name, (kind, fields) in FEEDS.items():
-        messages = unique_positions(wh[name]).withColumn("batch_month", _month("kafka_time"))
-        parsed = materialize(parse_feed(messages, kind, ("kafka_partition", "kafka_offset", "batch_month"))
-                             .select("kafka_partition", "kafka_offset", "batch_month", "is_object", *fields), wh.spark, name)
-        counts.append(parsed.select(F.lit(name).alias("feed"), "batch_month", "kafka_partition", "kafka_offset").distinct()
+    for name in FEEDS:
+        messages = wh[name].withColumn("batch_month", _month("kafka_time"))
+        counts.append(messages.select(F.lit(name).alias("feed"), "batch_month", "kafka_partition", "kafka_offset").distinct()
                       .groupBy("feed", "batch_month").count())
-        events[name] = parsed.where("is_object").drop("is_object", "kafka_partition", "kafka_offset")
-    held = {(r["feed"], r["batch_month"]): r["count"] for r in reduce(DataFrame.unionByName, counts).collect()}
+        events[name] = _events(messages, name, "batch_month")
+    n_messages = {(r["feed"], r["batch_month"]): r["count"] for r in reduce(DataFrame.unionByName, counts).collect()}
+    months = sorted({month for _, month in n_messages})
+    # A reading may wait for a step of a later month, and a step for a reading.
+    steps = events["step_feed"].groupBy(*X.STEP_FIELDS).agg(F.min("batch_month").alias("step_month"))
+    both = F.greatest("batch_month", "step_month").alias("batch_month")
+    rows = {"fact_stops": _stop_rows(wh, events["stop_feed"], "batch_month"),
+            "fact_scrap": _scrap_rows(wh, events["scrap_feed"], "batch_month"),
+            "fact_production": X.production_rows(wh, events["reading_feed"], steps, both)}
+
+    def load(name: str) -> dict[_dt.date, int]:
+        return append_months(fact_table(wh.spark, target, name, rows[name].drop("batch_month").schema), rows[name], months)
+
+    added = dict(zip(FACTS, _side_by_side(load, FACTS)))
     report, totals = [], dict.fromkeys(FACTS, 0)
-    for month in sorted({month for _, month in held}):
-        for name, added in append_month(wh, events, target, month).items():
-            totals[name] += added
-            report.append((name, month, held.get((FACTS[name][0], month), 0), added, totals[name]))
+    for month in months:
+        for name in FACTS:
+            totals[name] += added[name][month]
+            report.append((name, month, n_messages.get((FACTS[name][0], month), 0), added[name][month], totals[name]))
     return wh.spark.createDataFrame(report, "table_name string, batch_month date, n_messages bigint, n_added bigint, n_total bigint")
 
 

@@ -1,5 +1,6 @@
 """Loads that append to named tables or refresh a warehouse: repeated and failed runs, stable keys, equality with a full build."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -114,6 +115,19 @@ def test_months_end_with_the_whole_fact(spark, refreshed):
     assert all(r.n_added == 0 for r in loading.append_all_months(wh, target).collect())
 
 
+def test_rows_belong_to_the_first_month_that_is_to_be_loaded(spark):
+    jan, feb, mar = (dt.date(2024, m, 1) for m in (1, 2, 3))
+    rows = spark.createDataFrame([(1, "a", jan), (1, "a", feb), (1, "b", feb), (1, "b", feb), (2, None, mar), (2, None, feb)],
+                                 "day long, v string, batch_month date")
+    table = AppendedTable(spark, run_dir(spark, "t"), "fact", rows.drop("batch_month").schema, "day")
+    assert loading.append_months(table, rows.where(F.col("batch_month") == F.lit(jan)), [jan]) == {jan: 1}
+    late = spark.createDataFrame([(3, "late", jan), (3, "late", mar), (4, "lost", jan)], rows.schema)
+    assert loading.append_months(table, rows.union(late), [jan, feb, mar]) == {jan: 0, feb: 2, mar: 1}
+    assert loading.append_months(table, rows.union(late), [jan, feb, mar]) == {jan: 0, feb: 0, mar: 0}
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, spark.createDataFrame(
+        [(1, "a"), (1, "b"), (2, None), (3, "late")], table.schema).collect()))
+
+
 def test_every_reading_is_loaded_or_rejected(spark, refreshed):
     wh = refreshed[0]
     rejects = facts.production_rejects(wh)
